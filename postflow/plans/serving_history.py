@@ -14,6 +14,8 @@ from postflow.functions.time import utc_date, utc_month_start, utc_year
 from postflow.operators.aggregates import category_share, top_categories
 from postflow.plans.common import serving
 from postflow.schema import PLACEHOLDERS, SERVING_COLUMNS
+from postflow.session import run_dir, unique_name
+from postflow.sinks import table_sink
 
 # The reference ad-hoc query: every stored row and column.
 SERVING_SELECT_ALL = "SELECT * FROM {table}"
@@ -128,6 +130,21 @@ def serving_by_day(df: DataFrame) -> DataFrame:
     return df.select(*SERVING_COLUMNS).withColumn("day", utc_date("timestamp"))
 
 
+def copy_to_partitioned_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Append serving rows to a Parquet catalog table partitioned by UTC day.
+
+    Earlier rows of the table stay; returns the table as stored.
+    """
+    table_sink(serving_by_day(df), path=path, table=table, partition_by="day")
+    return df.sparkSession.read.table(table)
+
+
+def serving_to_partitioned_table(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the serving table into a new day-partitioned catalog table, read back."""
+    name = unique_name("serving_by_day")
+    return copy_to_partitioned_table(serving(spark, base), name, run_dir(spark, name))
+
+
 __all__ = [
     "adhoc_serving_query",
     "top_category_per_year",
@@ -140,5 +157,7 @@ __all__ = [
     "serving_dedup_replays",
     "video_share_monthly",
     "serving_by_day",
+    "copy_to_partitioned_table",
+    "serving_to_partitioned_table",
     "Window",
 ]

@@ -434,3 +434,28 @@ def tag_cooccurrence_pairs(spark: SparkSession, base: str, k: int = 100) -> Data
     """The k tag pairs most often used together on a post, ties at the boundary kept."""
     ranked = top_k_with_ties(tag_pair_counts(spark, base), "posts", k, item_cols=["tag_a", "tag_b"])
     return ranked.select("tag_a", "tag_b", "posts", F.col("rank").cast("int"))
+
+
+QUARANTINE_COLUMNS = ("partition", "offset", "timestamp", "reason", "value")
+
+
+def unreadable_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose value is not a readable object, each with the first reason:
+    null, empty, encoding, bom, syntax or not_object. Values are kept byte for byte."""
+    from postflow.functions.messages import read_issue
+
+    return (
+        messages.withColumn("reason", read_issue(F.col("value")))
+        .filter(F.col("reason").isNotNull())
+        .select(*QUARANTINE_COLUMNS)
+    )
+
+
+def malformed_message_quarantine(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write unreadable topic messages to a quarantine folder and read them back."""
+    from postflow.session import run_dir
+    from postflow.sinks import table_sink
+
+    target = path or run_dir(spark, "quarantine")
+    table_sink(unreadable_messages(topic(spark, base)), path=target)
+    return spark.read.parquet(target).select(*QUARANTINE_COLUMNS)
