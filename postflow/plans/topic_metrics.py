@@ -18,7 +18,16 @@ from postflow.operators.sampling import stratified_sample
 from postflow.operators.sequences import running_max_before, sessionize
 from postflow.operators.sketches import distinct_estimate, frequent_items
 from postflow.operators.topk import top_k_with_ties
-from postflow.plans.common import topic, topic_posts, with_tags
+from postflow.plans.common import (
+    TOPIC_POSTS_SQL,
+    legacy_count_sql,
+    scaled_count_sql,
+    tag_set_sql,
+    topic,
+    topic_posts,
+    utc_sql,
+    with_tags,
+)
 from postflow.schema import PLACEHOLDERS
 
 
@@ -459,3 +468,178 @@ def malformed_message_quarantine(spark: SparkSession, base: str, path: str | Non
     target = path or run_dir(spark, "quarantine")
     table_sink(unreadable_messages(topic(spark, base)), path=target)
     return spark.read.parquet(target).select(*QUARANTINE_COLUMNS)
+
+
+# DuckDB reference SQL over the stored topic -------------------------------------------
+
+_P = TOPIC_POSTS_SQL
+
+CATEGORY_COUNTS_DAILY_SQL = f"""WITH {_P}
+SELECT CAST({utc_sql('"timestamp"')} AS DATE) AS day, category, COUNT(*) AS posts
+FROM posts WHERE readable AND category_is_text GROUP BY ALL"""
+
+MEDIA_MIX_BY_CATEGORY_SQL = f"""WITH {_P},
+c AS (SELECT category, is_image_or_video AS media, COUNT(*) AS posts
+      FROM posts WHERE readable AND category IS NOT NULL GROUP BY ALL)
+SELECT category, media, posts, posts / sum(posts) OVER (PARTITION BY category) AS share FROM c"""
+
+CATEGORY_VARIANTS_REPORT_SQL = f"""WITH {_P},
+v AS (SELECT category AS variant, lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS normalized,
+             COUNT(*) AS messages
+      FROM posts WHERE readable AND category IS NOT NULL GROUP BY ALL)
+SELECT variant, normalized, messages FROM v
+WHERE normalized IN (SELECT normalized FROM v GROUP BY normalized HAVING COUNT(*) >= 2)"""
+
+FOLLOWER_TIER_DISTRIBUTION_SQL = f"""WITH {_P},
+n AS (SELECT category, {scaled_count_sql('follower_count')} AS n FROM posts
+      WHERE readable AND category IS NOT NULL)
+SELECT category,
+  CASE WHEN n IS NULL THEN 'unknown' WHEN n < 1000 THEN 'under_1k' WHEN n < 10000 THEN '1k_10k'
+       WHEN n < 100000 THEN '10k_100k' WHEN n < 1000000 THEN '100k_1m' ELSE '1m_plus' END AS tier,
+  COUNT(*) AS messages
+FROM n GROUP BY ALL"""
+
+FOLLOWER_COUNT_RULE_DIFF_SQL = f"""WITH {_P},
+t AS (SELECT follower_count, COUNT(*) AS messages FROM posts
+      WHERE readable AND follower_is_text GROUP BY ALL),
+r AS (SELECT follower_count, {legacy_count_sql('follower_count')} AS legacy,
+             {scaled_count_sql('follower_count')} AS scaled, messages FROM t)
+SELECT * FROM r WHERE CAST(legacy AS BIGINT) IS DISTINCT FROM scaled"""
+
+HOURLY_ACTIVITY_HEATMAP_SQL = f"""
+SELECT CAST(isodow({utc_sql('"timestamp"')}) AS INTEGER) AS weekday,
+       CAST(hour({utc_sql('"timestamp"')}) AS INTEGER) AS hour, COUNT(*) AS messages
+FROM pin_topic GROUP BY ALL"""
+
+IMAGE_HOST_COUNTS_SQL = f"""WITH {_P}
+SELECT CASE WHEN image_src IS NOT NULL AND image_src <> 'Image src error.' AND strpos(image_src, '://') > 0
+            THEN lower(split_part(substr(image_src, strpos(image_src, '://') + 3), '/', 1)) END AS host,
+       COUNT(*) AS posts
+FROM posts WHERE readable GROUP BY ALL"""
+
+KEYWORD_SEARCH_TITLES_SQL = f"""WITH {_P}
+SELECT "partition", "offset", unique_id, title FROM posts
+WHERE readable AND regexp_matches(lower(title), '(^|[^\\p{{L}}\\p{{N}}])cozy([^\\p{{L}}\\p{{N}}]|$)')"""
+
+PLACEHOLDER_RATES_DAILY_SQL = f"""WITH {_P}
+SELECT CAST({utc_sql('"timestamp"')} AS DATE) AS day, COUNT(*) AS messages,
+  COUNT(*) FILTER (WHERE NOT readable) AS unparseable,
+  COUNT(*) FILTER (WHERE readable AND title = 'No Title Data Available') AS title_placeholders,
+  COUNT(*) FILTER (WHERE readable AND description = 'No description available Story format') AS description_placeholders,
+  COUNT(*) FILTER (WHERE readable AND follower_count = 'User Info Error') AS follower_placeholders,
+  COUNT(*) FILTER (WHERE readable AND image_src = 'Image src error.') AS image_placeholders
+FROM posts GROUP BY ALL"""
+
+TOPIC_PARTITION_SUMMARY_SQL = f"""WITH {_P}
+SELECT "partition", COUNT(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+  min("timestamp") AS first_ts, max("timestamp") AS last_ts, COUNT(*) FILTER (WHERE NOT readable) AS unparseable
+FROM posts GROUP BY ALL"""
+
+DUPLICATE_POST_REPORT_SQL = f"""WITH {_P}
+SELECT unique_id, COUNT(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+  COUNT(DISTINCT value) AS distinct_values
+FROM posts WHERE readable AND unique_id IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+LATEST_POST_PER_PROFILE_SQL = f"""WITH {_P},
+r AS (SELECT *, row_number() OVER (PARTITION BY profile_id
+        ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS n
+      FROM posts WHERE readable AND profile_id IS NOT NULL)
+SELECT profile_id, unique_id, category, title, "timestamp" FROM r WHERE n = 1"""
+
+PROFILE_POST_COUNTS_DAILY_SQL = f"""WITH {_P}
+SELECT profile_id, CAST({utc_sql('"timestamp"')} AS DATE) AS day, COUNT(*) AS posts
+FROM posts WHERE readable AND profile_id IS NOT NULL GROUP BY ALL"""
+
+NEW_PROFILES_PER_DAY_SQL = f"""WITH {_P},
+f AS (SELECT profile_id, min("timestamp") AS first FROM posts
+      WHERE readable AND profile_id IS NOT NULL GROUP BY ALL)
+SELECT CAST({utc_sql('first')} AS DATE) AS day, COUNT(*) AS new_profiles FROM f GROUP BY ALL"""
+
+PROFILE_CATEGORY_AFFINITY_SQL = f"""WITH {_P},
+c AS (SELECT profile_id, category, COUNT(*) AS n FROM posts
+      WHERE readable AND profile_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY profile_id) AS posts,
+        row_number() OVER (PARTITION BY profile_id ORDER BY n DESC, category) AS k FROM c)
+SELECT profile_id, posts, category AS top_category, n / posts AS share FROM r WHERE k = 1"""
+
+PROFILE_FOLLOWER_GROWTH_SQL = f"""WITH {_P},
+c AS (SELECT profile_id, "timestamp", unique_id, "partition", "offset",
+        {scaled_count_sql('follower_count')} AS n
+      FROM posts WHERE readable AND profile_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER w_asc AS a, row_number() OVER w_desc AS d, COUNT(*) OVER (PARTITION BY profile_id) AS m
+      FROM c WHERE n IS NOT NULL
+      WINDOW w_asc AS (PARTITION BY profile_id ORDER BY "timestamp", unique_id NULLS FIRST, "partition", "offset"),
+             w_desc AS (PARTITION BY profile_id ORDER BY "timestamp" DESC, unique_id DESC NULLS LAST, "partition" DESC, "offset" DESC))
+SELECT profile_id, max(n) FILTER (WHERE a = 1) AS first_count, max(n) FILTER (WHERE d = 1) AS last_count,
+  max(n) FILTER (WHERE d = 1) - max(n) FILTER (WHERE a = 1) AS change
+FROM o WHERE m >= 2 GROUP BY profile_id"""
+
+_LATEST_COUNTS_SQL = f"""{_P},
+c AS (SELECT profile_id, "timestamp", unique_id, "partition", "offset",
+        {scaled_count_sql('follower_count')} AS n
+      FROM posts WHERE readable AND profile_id IS NOT NULL),
+l AS (SELECT profile_id, n, row_number() OVER (PARTITION BY profile_id
+        ORDER BY "timestamp" DESC, unique_id DESC NULLS LAST, "partition" DESC, "offset" DESC) AS k
+      FROM c WHERE n IS NOT NULL),
+live AS (SELECT c.profile_id, COUNT(*) AS post_count, any_value(l.n) AS latest_follower_count,
+           max(c."timestamp") AS last_seen
+         FROM c LEFT JOIN l ON l.profile_id = c.profile_id AND l.k = 1 GROUP BY c.profile_id)"""
+
+TOP_PROFILES_BY_FOLLOWERS_SQL = f"""WITH {_LATEST_COUNTS_SQL},
+r AS (SELECT profile_id, latest_follower_count,
+        CAST(rank() OVER (ORDER BY latest_follower_count DESC) AS INTEGER) AS rank
+      FROM live WHERE latest_follower_count IS NOT NULL)
+SELECT * FROM r WHERE rank <= 100"""
+
+_TAGS_SQL = f"""{_P},
+tagged AS (SELECT *, {tag_set_sql('tag_list')} AS tags FROM posts WHERE readable),
+tag_rows AS (SELECT category, "timestamp", profile_id, unnest(tags) AS tag FROM tagged)"""
+
+TOP_TAGS_OVERALL_SQL = f"""WITH {_TAGS_SQL},
+c AS (SELECT tag, COUNT(*) AS posts FROM tag_rows GROUP BY ALL),
+r AS (SELECT tag, posts, CAST(rank() OVER (ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 50"""
+
+TOP_TAGS_PER_CATEGORY_SQL = f"""WITH {_TAGS_SQL},
+c AS (SELECT category, tag, COUNT(*) AS posts FROM tag_rows WHERE category IS NOT NULL GROUP BY ALL),
+r AS (SELECT category, tag, posts,
+        CAST(rank() OVER (PARTITION BY category ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+TAG_COOCCURRENCE_PAIRS_SQL = f"""WITH {_P},
+tagged AS (SELECT row_number() OVER () AS m, {tag_set_sql('tag_list')} AS tags FROM posts WHERE readable),
+t AS (SELECT m, unnest(tags) AS tag FROM tagged),
+c AS (SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS posts FROM t a JOIN t b ON a.m = b.m AND a.tag < b.tag
+      GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 100"""
+
+PROFILE_SESSIONS_SQL = f"""WITH {_P},
+g AS (SELECT profile_id, "timestamp" AS ts,
+        lag("timestamp") OVER (PARTITION BY profile_id ORDER BY "timestamp") AS prev
+      FROM posts WHERE readable AND profile_id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY profile_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g)
+SELECT profile_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, COUNT(*) AS posts
+FROM s GROUP BY profile_id, sid"""
+
+STREAM_LATE_EVENT_REPORT_SQL = """
+WITH s AS (SELECT "partition", "offset", "timestamp",
+  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+  FROM pin_topic)
+SELECT "partition", "offset", "timestamp", max_seen,
+  CAST(floor((epoch_us(max_seen) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness_seconds
+FROM s WHERE epoch_us(max_seen) - epoch_us("timestamp") > 600000000"""
+
+MALFORMED_MESSAGE_QUARANTINE_SQL = """
+WITH d AS (SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS txt FROM pin_topic),
+r AS (SELECT *, CASE
+    WHEN value IS NULL THEN 'null'
+    WHEN octet_length(value) = 0 THEN 'empty'
+    WHEN txt IS NULL THEN 'encoding'
+    WHEN starts_with(txt, chr(65279)) THEN 'bom'
+    WHEN NOT json_valid(txt) THEN 'syntax'
+    WHEN json_type(txt) <> 'OBJECT' THEN 'not_object' END AS reason FROM d)
+SELECT "partition", "offset", "timestamp", reason, value FROM r WHERE reason IS NOT NULL"""
