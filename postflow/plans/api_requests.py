@@ -96,3 +96,64 @@ def duplicate_request_report(spark: SparkSession, base: str) -> DataFrame:
         .filter(F.col("requests") >= 2)
         .select("first_request_id", "requests", "first_at", "last_at")
     )
+
+
+# DuckDB reference SQL over the stored request log -----------------------------------
+
+_TEXT = ("category", "unique_id", "title", "description", "follower_count", "tag_list",
+         "is_image_or_video", "image_src", "save_location")
+
+
+def _field_check_sql(name: str) -> str:
+    kind = f"json_type(body, '$.{name}')"
+    missing = f"({kind} IS NULL OR {kind} = 'NULL')"
+    if name in ("index", "downloaded"):
+        good = (
+            f"(({kind} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(body, '$.{name}') AS INTEGER) IS NOT NULL) "
+            f"OR ({kind} = 'VARCHAR' AND regexp_matches(json_extract_string(body, '$.{name}'), '^-?[0-9]+$') "
+            f"AND TRY_CAST(json_extract_string(body, '$.{name}') AS INTEGER) IS NOT NULL))"
+        )
+    else:
+        good = f"({kind} = 'VARCHAR')"
+    return f"CASE WHEN {missing} THEN 'missing:{name}' WHEN NOT {good} THEN 'type:{name}' END"
+
+
+def _value_sql(name: str) -> str:
+    if name in ("index", "downloaded"):
+        return (
+            f"CASE WHEN json_type(body, '$.{name}') = 'VARCHAR' "
+            f"THEN TRY_CAST(json_extract_string(body, '$.{name}') AS INTEGER) "
+            f"ELSE TRY_CAST(json_extract(body, '$.{name}') AS INTEGER) END"
+        )
+    return f"json_extract_string(body, '$.{name}')"
+
+
+_CHECKS = ", ".join(_field_check_sql(n) for n in POST_FIELDS)
+_VALUES = ",\n  ".join(f"CASE WHEN len(errors) = 0 THEN {_value_sql(n)} END AS \"{n}\"" for n in POST_FIELDS)
+
+VALIDATED_REQUESTS_SQL = f"""
+WITH o AS (SELECT request_id, received_at, body,
+  coalesce(json_valid(body) AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false) AS is_object
+  FROM post_requests),
+e AS (SELECT *, CASE WHEN NOT is_object THEN ['malformed']
+  ELSE list_filter([{_CHECKS}], lambda x: x IS NOT NULL) END AS errors FROM o)
+SELECT request_id, CASE WHEN len(errors) = 0 THEN 'accepted' ELSE 'rejected' END AS status, errors,
+  {_VALUES}
+FROM e"""
+
+API_VALIDATE_AND_PUBLISH_SQL = VALIDATED_REQUESTS_SQL
+
+REJECTED_REQUEST_REPORT_SQL = f"""
+WITH v AS ({VALIDATED_REQUESTS_SQL.replace('SELECT request_id, CASE', 'SELECT request_id, received_at, CASE', 1)})
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, error, COUNT(*) AS requests
+FROM (SELECT received_at, unnest(errors) AS error FROM v) GROUP BY ALL"""
+
+API_TRAFFIC_BY_AGENT_DAILY_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, user_agent, COUNT(*) AS requests,
+       COUNT(DISTINCT client_ip) AS callers, COUNT(*) FILTER (WHERE body IS NULL OR body = '') AS empty_bodies
+FROM post_requests GROUP BY ALL"""
+
+DUPLICATE_REQUEST_REPORT_SQL = """
+SELECT min(request_id) AS first_request_id, COUNT(*) AS requests, min(received_at) AS first_at,
+       max(received_at) AS last_at
+FROM post_requests WHERE body IS NOT NULL AND body <> '' GROUP BY body HAVING COUNT(*) >= 2"""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from postflow.functions.messages import json_string, parse_object, strip_bom
 from postflow.functions.time import utc_month_label, utc_month_start
 from postflow.operators.records import clean_batch, clean_legacy, read_bodies
-from postflow.plans.common import archive, serving
+from postflow.plans.common import archive, legacy_count_sql, scaled_count_sql, serving
 from postflow.schema import BATCH_CLEAN_COLUMNS, POST_FIELDS, SERVING_COLUMNS
 from postflow.session import path_exists, run_dir
 from postflow.sinks import preview, table_sink
@@ -218,3 +218,95 @@ def archive_backfill_serving(spark: SparkSession, base: str) -> DataFrame:
 
     appended = run_dir(spark, "serving_backfill")
     return backfill_serving(spark, archive(spark, base), [table_path(base, SERVING)], appended)
+
+
+# DuckDB reference SQL over the stored archive ----------------------------------------
+
+_TEXT_FIELDS = ("category", "unique_id", "title", "description", "follower_count", "tag_list",
+                "is_image_or_video", "image_src", "save_location")
+
+
+def _archive_posts_sql() -> str:
+    fields = ",\n    ".join(
+        f"CASE WHEN readable THEN json_extract_string(txt, '$.{f}') END AS {f}" for f in _TEXT_FIELDS
+    )
+    ints = ",\n    ".join(
+        f"CASE WHEN readable AND json_type(txt, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract(txt, '$.{f}') AS INTEGER) END AS \"{f}\""
+        for f in ("index", "downloaded")
+    )
+    return f"""
+stripped AS (SELECT object_key, last_modified, size_bytes, body,
+  CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS txt FROM pin_archive),
+checked AS (SELECT *, coalesce(json_valid(txt) AND (CASE WHEN json_valid(txt) THEN json_type(txt) END) = 'OBJECT', false)
+  AS readable FROM stripped),
+records AS (SELECT object_key, last_modified, readable, txt,
+    {fields},
+    {ints}
+  FROM checked)"""
+
+
+ARCHIVE_RECORDS_SQL = _archive_posts_sql()
+
+ARCHIVE_SIZE_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', last_modified)) AS DATE) AS month, COUNT(*) AS objects,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(size_bytes) AS max_bytes,
+       sum(size_bytes) / COUNT(*) AS avg_bytes
+FROM pin_archive GROUP BY ALL"""
+
+_NULL_IF = {
+    "title": "No Title Data Available",
+    "description": "No description available Story format",
+    "image_src": "Image src error.",
+}
+
+BATCH_CLEAN_ARCHIVE_SQL = f"""WITH {ARCHIVE_RECORDS_SQL}
+SELECT object_key, last_modified, category, unique_id,
+  CASE WHEN title = '{_NULL_IF['title']}' THEN NULL ELSE title END AS title,
+  CASE WHEN description = '{_NULL_IF['description']}' THEN NULL ELSE description END AS description,
+  {scaled_count_sql("CASE WHEN follower_count = 'User Info Error' THEN NULL ELSE follower_count END")} AS follower_count,
+  string_split(tag_list, ',') AS tag_list,
+  is_image_or_video,
+  CASE WHEN image_src = '{_NULL_IF['image_src']}' THEN NULL ELSE image_src END AS image_src,
+  replace(save_location, 'Local save in ', '') AS save_location
+FROM records"""
+
+BATCH_PREVIEW_SQL = f"""SELECT * FROM ({BATCH_CLEAN_ARCHIVE_SQL}) ORDER BY object_key LIMIT 20"""
+
+ARCHIVE_COMPACTION_SQL = """
+SELECT strftime(timezone('UTC', last_modified), '%Y-%m') AS month, object_key, last_modified,
+  CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS body
+FROM pin_archive"""
+
+ARCHIVE_SCHEMA_INFERENCE_SQL = """
+WITH b AS (SELECT CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS txt FROM pin_archive),
+o AS (SELECT txt FROM b WHERE coalesce(json_valid(txt) AND (CASE WHEN json_valid(txt) THEN json_type(txt) END) = 'OBJECT', false)),
+k AS (SELECT txt, unnest(json_keys(txt)) AS field_name FROM o),
+t AS (SELECT field_name, json_type(txt, '$."' || field_name || '"') AS kind FROM k)
+SELECT field_name, CASE
+  WHEN count(*) FILTER (WHERE kind <> 'NULL') = 0 THEN 'string'
+  WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'NULL')) THEN 'bigint'
+  WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL')) THEN 'double'
+  WHEN bool_and(kind IN ('BOOLEAN', 'NULL')) THEN 'boolean'
+  ELSE 'string' END AS field_type
+FROM t GROUP BY field_name"""
+
+ARCHIVE_SERVING_RECONCILE_SQL = f"""WITH {ARCHIVE_RECORDS_SQL},
+a AS (SELECT json_extract_string(txt, '$.unique_id') AS unique_id, COUNT(*) AS archive_objects FROM records
+      WHERE readable AND json_type(txt, '$.unique_id') = 'VARCHAR' GROUP BY ALL),
+s AS (SELECT unique_id, COUNT(*) AS serving_rows FROM pin_data WHERE unique_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(a.unique_id, s.unique_id) AS unique_id, coalesce(archive_objects, 0) > 0 AS in_archive,
+  coalesce(serving_rows, 0) > 0 AS in_serving, coalesce(archive_objects, 0) AS archive_objects,
+  coalesce(serving_rows, 0) AS serving_rows
+FROM a FULL OUTER JOIN s ON a.unique_id = s.unique_id"""
+
+_SERVING_COLS = ("category", "index", "unique_id", "title", "description", "follower_count", "tag_list",
+                 "is_image_or_video", "image_src", "downloaded", "save_location", "timestamp")
+
+ARCHIVE_BACKFILL_SERVING_SQL = f"""WITH {ARCHIVE_RECORDS_SQL},
+c AS (SELECT category, "index", unique_id, title, description, {legacy_count_sql('follower_count')} AS follower_count,
+        string_split(tag_list, ',') AS tag_list, is_image_or_video, image_src, downloaded,
+        replace(save_location, 'Local save in ', '') AS save_location, last_modified AS "timestamp"
+      FROM records WHERE readable)
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM pin_data d WHERE
+  {' AND '.join(f'd."{x}" IS NOT DISTINCT FROM c."{x}"' for x in _SERVING_COLS)})"""

@@ -161,3 +161,61 @@ __all__ = [
     "serving_to_partitioned_table",
     "Window",
 ]
+
+
+# DuckDB reference SQL over the stored serving table --------------------------------
+
+ADHOC_SERVING_QUERY_SQL = "SELECT * FROM pin_data"
+
+TOP_CATEGORY_PER_YEAR_SQL = """
+WITH c AS (SELECT CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year, category, COUNT(*) AS post_count
+           FROM pin_data WHERE category IS NOT NULL GROUP BY ALL)
+SELECT * FROM c WHERE post_count = (SELECT max(post_count) FROM c d WHERE d.year = c.year)"""
+
+TOP_CATEGORIES_MONTHLY_SQL = """
+WITH c AS (SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, category,
+                  COUNT(*) AS post_count
+           FROM pin_data WHERE category IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY post_count DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3"""
+
+CATEGORY_SHARE_BY_YEAR_SQL = """
+WITH c AS (SELECT CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year, category, COUNT(*) AS posts
+           FROM pin_data WHERE category IS NOT NULL GROUP BY ALL)
+SELECT year, category, posts, posts / sum(posts) OVER (PARTITION BY year) AS share FROM c"""
+
+CATEGORY_YOY_GROWTH_SQL = """
+WITH c AS (SELECT category, CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year, COUNT(*) AS posts
+           FROM pin_data WHERE category IS NOT NULL GROUP BY ALL)
+SELECT a.category, a.year, a.posts, b.posts AS previous_posts, (a.posts - b.posts) / b.posts AS growth
+FROM c a JOIN c b ON a.category = b.category AND a.year = b.year + 1"""
+
+DESCRIPTION_LENGTH_BY_CATEGORY_SQL = """
+SELECT category, COUNT(*) AS rows, avg(length(description)) AS avg_chars,
+       CAST(max(length(description)) AS INTEGER) AS max_chars
+FROM pin_data WHERE category IS NOT NULL AND description IS NOT NULL
+  AND description <> 'No description available Story format' GROUP BY ALL"""
+
+DUPLICATE_CONTENT_GROUPS_SQL = """
+WITH n AS (SELECT unique_id,
+  regexp_replace(regexp_replace(lower(title), '\\s+', ' ', 'g'), '^ | $', '', 'g') AS title_norm,
+  regexp_replace(regexp_replace(lower(description), '\\s+', ' ', 'g'), '^ | $', '', 'g') AS description_norm
+  FROM pin_data WHERE unique_id IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL)
+SELECT title_norm, description_norm, COUNT(DISTINCT unique_id) AS posts, COUNT(*) AS rows
+FROM n GROUP BY ALL HAVING COUNT(DISTINCT unique_id) >= 2"""
+
+SAVE_FOLDER_COUNTS_SQL = """
+SELECT CASE WHEN starts_with(save_location, '/data/') THEN split_part(substr(save_location, 7), '/', 1) END AS folder,
+       COUNT(*) AS rows
+FROM pin_data GROUP BY ALL"""
+
+SERVING_DEDUP_REPLAYS_SQL = "SELECT DISTINCT * FROM pin_data"
+
+VIDEO_SHARE_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE is_image_or_video = 'video') AS videos,
+       COUNT(*) FILTER (WHERE is_image_or_video = 'video') / COUNT(*) AS video_share
+FROM pin_data WHERE is_image_or_video IS NOT NULL GROUP BY ALL"""
+
+SERVING_TO_PARTITIONED_TABLE_SQL = """
+SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM pin_data"""

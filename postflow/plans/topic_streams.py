@@ -16,7 +16,15 @@ from postflow.functions.counts import scaled_count
 from postflow.functions.time import utc_date
 from postflow.operators.records import clean_legacy, clean_unified, read_posts
 from postflow.operators.topk import top_k_with_ties
-from postflow.plans.common import with_tags
+from postflow.plans.common import (
+    TOPIC_POSTS_SQL,
+    legacy_count_sql,
+    scaled_count_sql,
+    tag_set_sql,
+    utc_sql,
+    with_tags,
+)
+from postflow.plans.topic_metrics import _LATEST_COUNTS_SQL
 from postflow.plans.topic_metrics import latest_follower_counts
 from postflow.schema import POST_FIELDS, SERVING_COLUMNS, SERVING_ROW
 from postflow.session import run_dir
@@ -273,3 +281,60 @@ def approx_distinct_posts_daily(spark: SparkSession, base: str, work: str | None
     """Estimated distinct posts per UTC day, each retried post counted once."""
     job = Job(spark, "distinct_posts_daily", work)
     return _stateful(job, daily_distinct_posts(topic_stream(spark, base)), ["day"])
+
+
+
+# DuckDB reference SQL over the stored topic -------------------------------------------
+
+_P = TOPIC_POSTS_SQL
+
+ARCHIVE_TOPIC_MESSAGES_SQL = f"""
+SELECT CAST({utc_sql('"timestamp"')} AS DATE) AS archive_date, "partition", "offset", "timestamp", value
+FROM pin_topic"""
+
+STREAM_CLEAN_TO_SERVING_SQL = f"""WITH {_P}
+SELECT category, "index", unique_id, title, description, {legacy_count_sql('follower_count')} AS follower_count,
+  string_split(tag_list, ',') AS tag_list, is_image_or_video, image_src, downloaded,
+  replace(save_location, 'Local save in ', '') AS save_location, "timestamp"
+FROM posts"""
+
+STREAM_CLEAN_UNIFIED_SQL = f"""WITH {_P}
+SELECT "partition", "offset", category, "index", unique_id,
+  CASE WHEN title = 'No Title Data Available' THEN NULL ELSE title END AS title,
+  CASE WHEN description = 'No description available Story format' THEN NULL ELSE description END AS description,
+  {scaled_count_sql("CASE WHEN follower_count = 'User Info Error' THEN NULL ELSE follower_count END")} AS follower_count,
+  string_split(tag_list, ',') AS tag_list, is_image_or_video,
+  CASE WHEN image_src = 'Image src error.' THEN NULL ELSE image_src END AS image_src, downloaded,
+  replace(save_location, 'Local save in ', '') AS save_location, "timestamp"
+FROM posts"""
+
+SERVING_UPSERT_LATEST_SQL = f"""WITH {_P},
+r AS (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS n
+      FROM posts WHERE readable AND unique_id IS NOT NULL)
+SELECT unique_id, category, title, follower_count, profile_id, "timestamp", "partition", "offset" FROM r WHERE n = 1"""
+
+STREAM_DEDUP_UNIQUE_ID_SQL = f"""WITH {_P},
+r AS (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset") AS n
+      FROM posts WHERE readable AND unique_id IS NOT NULL)
+SELECT unique_id, "partition", "offset", "timestamp" FROM r WHERE n = 1"""
+
+PROFILE_POPULARITY_LIVE_SQL = f"""WITH {_LATEST_COUNTS_SQL}
+SELECT profile_id, post_count, latest_follower_count, last_seen FROM live"""
+
+_HOUR = "to_timestamp(floor(epoch_us(\"timestamp\") / 3600000000) * 3600)"
+
+PROFILE_POPULARITY_HOURLY_SQL = f"""WITH {_P}
+SELECT profile_id, {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end, COUNT(*) AS posts
+FROM posts WHERE readable AND profile_id IS NOT NULL GROUP BY ALL"""
+
+STREAM_CATEGORY_COUNTS_HOURLY_SQL = f"""WITH {_P}
+SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end, category, COUNT(*) AS posts
+FROM posts WHERE readable AND category IS NOT NULL GROUP BY ALL"""
+
+STREAM_TRENDING_TAGS_SLIDING_SQL = f"""WITH {_P},
+t AS (SELECT "timestamp", unnest({tag_set_sql('tag_list')}) AS tag FROM posts WHERE readable),
+w AS (SELECT tag, to_timestamp((floor(epoch_us("timestamp") / 900000000) - k) * 900) AS window_start
+      FROM t, (SELECT unnest([0, 1, 2, 3]) AS k)),
+c AS (SELECT window_start, tag, COUNT(*) AS posts FROM w GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY window_start ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 5"""
