@@ -213,11 +213,11 @@ def _windowed(posts: DataFrame, key: str, duration: str, slide: str | None, wate
         posts = posts.withWatermark("timestamp", watermark)
     w = F.window("timestamp", duration, slide) if slide else F.window("timestamp", duration)
     return (
-        posts.groupBy(w.alias("w"), key)
+        posts.groupBy(w, key)
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             key,
             "posts",
         )
