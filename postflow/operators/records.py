@@ -29,6 +29,17 @@ from postflow.schema import INT_FIELDS, POST_FIELDS, PROFILE_FIELD, TEXT_FIELDS
 _VARIANT = "_post"
 
 
+def with_parsed(df: DataFrame, parsed: Column) -> DataFrame:
+    """Add the parsed variant as a column computed exactly once per row.
+
+    A filter on a projected column is pushed below the projection with the
+    column's expression substituted, which would parse every value again for the
+    filter. Producing the variant from a one-element ``explode`` (a Generate,
+    deterministic and keeping every row) keeps filters on it above the parse.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(_VARIANT))
+
+
 def _field_columns(v: Column, fields, profile: bool, strict=()) -> dict:
     cols = {}
     for name in fields:
@@ -61,7 +72,7 @@ def read_posts(
     named in ``strict`` are null unless they are JSON strings. With ``issue`` the
     reason a value is unreadable is added as ``read_issue``.
     """
-    parsed = df.withColumn(_VARIANT, parse_message(F.col(value)))
+    parsed = with_parsed(df, parse_message(F.col(value)))
     v = F.col(_VARIANT)
     cols = {"readable": v.isNotNull()}
     if issue:
@@ -77,7 +88,7 @@ def read_bodies(
 
     A leading byte-order mark is skipped, as archived objects start with one.
     """
-    parsed = df.withColumn(_VARIANT, parse_object(strip_bom(F.col(body))))
+    parsed = with_parsed(df, parse_object(strip_bom(F.col(body))))
     v = F.col(_VARIANT)
     cols = {"readable": v.isNotNull()}
     cols.update(_field_columns(v, fields, profile))
@@ -110,7 +121,7 @@ def validate_records(df: DataFrame, body: str = "body") -> DataFrame:
     must be JSON strings; ``index`` and ``downloaded`` must be 32-bit integers,
     bare or as a quoted run of digits. Extra keys are dropped.
     """
-    parsed = df.withColumn(_VARIANT, parse_object(F.col(body)))
+    parsed = with_parsed(df, parse_object(F.col(body)))
     v = F.col(_VARIANT)
     with_errors = parsed.withColumn(
         "errors",
