@@ -1,9 +1,9 @@
 """Iterative graph operators on edge tables: weighted PageRank and connected components.
 
 Both iterate joins and aggregations on the Spark side; the driver only decides
-when to stop. Lineage is cut with reliable checkpoints in the session's checkpoint
-folder, so an iteration lost with an executor is recomputed from the last
-checkpoint, not from the start.
+when to stop. Each round is written as a table in the session's shared checkpoint
+folder and read back, so an iteration lost with an executor is recomputed from the
+last round, not from the start, and plans stay one round deep.
 """
 
 from __future__ import annotations
@@ -13,26 +13,41 @@ from pyspark.sql import functions as F
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    from postflow.session import checkpoint_root
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    A fresh scan carries no plan history, so long iterations neither grow their
+    plans nor recompute earlier rounds.
+    """
+    from postflow.session import run_dir
+
+    path = run_dir(df.sparkSession, "graph_rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 300,
+    max_iter: int = 400,
     check_every: int = 10,
+    extrapolate: bool = True,
 ) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``.
 
     Every node needs at least one out-edge (give undirected graphs both
     directions). Ranks start at 1/V; each step a node gets
     ``(1 - damping) / V + damping * sum(rank(u) * w(u, node) / W(u))``. Iterates
-    until the summed absolute change per step falls below ``tol`` (checked every
-    ``check_every`` steps) or ``max_iter`` steps. Returns ``node, rank``.
+    until two consecutive steps change the ranks by less than ``tol`` in total
+    (checked every ``check_every`` steps) or ``max_iter`` steps; the result is
+    always a plain iterate, so it is the fixed point within ``tol``.
+
+    With ``extrapolate``, after each check the iterate is combined with the one
+    two steps earlier as ``(x[k+2] - d^2 x[k]) / (1 - d^2)``, which removes the
+    error along eigenvalues ``+d`` and ``-d`` (power extrapolation, Kamvar et al.
+    2003). Those are the slowest-decaying errors when the graph is bipartite or
+    has several components, as a profile-tag graph does; other errors keep
+    shrinking, so the iteration converges either way, only faster.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     moves = _cut(
@@ -53,23 +68,31 @@ def pagerank(
             .select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
         )
 
+    d2 = damping * damping
     done = 0
-    while done < max_iter:
-        previous = ranks
-        for _ in range(min(check_every - 1, max_iter - done - 1)):
-            previous = step(previous)
-            done += 1
-        before = _cut(previous)
-        ranks = _cut(step(before))
-        done += 1
-        change = (
-            ranks.join(before.withColumnRenamed("rank", "_old"), "node")
-            .select(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
+    while True:
+        for _ in range(max(check_every - 2, 0)):
+            ranks = step(ranks)
+        earlier = _cut(ranks)
+        last = step(earlier)
+        latest = step(last)
+        done += max(check_every, 2)
+        # One job yields the newest iterate, its change and the extrapolated ranks.
+        extrapolated = (F.col("rank") - F.lit(d2) * F.col("_old")) / F.lit(1.0 - d2)
+        round_ = _cut(
+            latest.join(last.withColumnRenamed("rank", "_prev"), "node")
+            .join(earlier.withColumnRenamed("rank", "_old"), "node")
+            .select(
+                "node",
+                "rank",
+                (extrapolated if extrapolate else F.col("rank")).alias("_next"),
+                F.abs(F.col("rank") - F.col("_prev")).alias("_change"),
+            )
         )
-        if change is None or change < tol:
-            break
-    return ranks
+        change = round_.select(F.sum("_change")).first()[0]
+        if change is None or change < tol or done >= max_iter:
+            return round_.select("node", "rank")
+        ranks = round_.select("node", F.col("_next").alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

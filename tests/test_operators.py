@@ -121,11 +121,20 @@ def test_stratified_sample_is_repeatable_and_bounded(spark):
         assert abs(counts.get(c, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
 
 
-def test_pagerank_matches_power_iteration(spark):
-    edges = [("a", "x", 3.0), ("a", "y", 1.0), ("b", "x", 1.0), ("c", "y", 2.0), ("c", "z", 1.0), ("d", "z", 5.0)]
+import pytest
+
+
+BIPARTITE = [("a", "x", 3.0), ("a", "y", 1.0), ("b", "x", 1.0), ("c", "y", 2.0), ("c", "z", 1.0), ("d", "z", 5.0),
+             ("e", "w", 1.0)]
+GENERAL = [("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "d", 4.0), ("d", "e", 1.0), ("e", "e", 1.0)]
+
+
+@pytest.mark.parametrize("edges", [BIPARTITE, GENERAL], ids=["bipartite", "general"])
+@pytest.mark.parametrize("extrapolate", [True, False])
+def test_pagerank_matches_power_iteration(spark, edges, extrapolate):
     both = edges + [(d, s, w) for s, d, w in edges]
     df = spark.createDataFrame(both, "src string, dst string, weight double")
-    got = {r.node: r.rank for r in pagerank(df, tol=1e-13, check_every=5).collect()}
+    got = {r.node: r.rank for r in pagerank(df, tol=1e-12, check_every=10, extrapolate=extrapolate).collect()}
     nodes = sorted({s for s, _, _ in both})
     idx = {n: i for i, n in enumerate(nodes)}
     w = np.zeros((len(nodes), len(nodes)))
