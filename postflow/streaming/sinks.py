@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,15 +85,17 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys) -
     """Current state of an update-mode aggregation: each key's row of its latest batch.
 
     Batches of one checkpoint are ordered by batch id; the sink id keeps batches of
-    a different checkpoint apart.
+    a different checkpoint apart. The latest row is picked with a ``max`` over
+    ``(batch, row)``, which combines map-side, so a key updated in every batch is
+    never gathered in one task.
     """
     keys = list(keys)
+    values = [f.name for f in schema.fields if f.name not in keys]
     rows = read_batches(spark, path, schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return (
-        rows.withColumn("_n", F.row_number().over(latest))
-        .filter(F.col("_n") == 1)
-        .select(*[f.name for f in schema.fields])
+    latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(v) for v in values])).alias("_latest")
+    picked = rows.groupBy(*keys).agg(latest)
+    return picked.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(
+        *[f.name for f in schema.fields]
     )
 
 
