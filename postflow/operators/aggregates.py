@@ -48,3 +48,41 @@ def category_share(df: DataFrame, group_cols, category: str) -> DataFrame:
     counts = df.groupBy(*group_cols, category).agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy(*group_cols))
     return counts.withColumn("share", F.col("posts") / total)
+
+
+def profile_popularity(
+    df: DataFrame,
+    profile: str = "profile_id",
+    time: str = "timestamp",
+    count: str = "follower_count",
+    tie: str = "unique_id",
+    window: str | None = None,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Popularity per profile: posts and the latest non-null follower count.
+
+    Without ``window``: ``profile, post_count, latest_follower_count, last_seen``,
+    the latest count taken from the newest message that has one (ties broken by
+    greatest ``tie``). With ``window`` (such as ``'1 hour'``): posts per profile
+    and tumbling window. Works on streams; ``watermark`` bounds windowed state.
+    """
+    rows = df.filter(F.col(profile).isNotNull())
+    if watermark:
+        rows = rows.withWatermark(time, watermark)
+    if window:
+        return (
+            rows.groupBy(F.window(time, window), profile)
+            .agg(F.count(F.lit(1)).alias("posts"))
+            .select(
+                profile,
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                "posts",
+            )
+        )
+    latest = F.when(F.col(count).isNotNull(), F.struct(time, tie, count))
+    return rows.groupBy(profile).agg(
+        F.count(F.lit(1)).alias("post_count"),
+        F.max(latest)[count].alias("latest_follower_count"),
+        F.max(time).alias("last_seen"),
+    )

@@ -202,7 +202,109 @@ def post_columns(prefix=(), suffix=()) -> list[str]:
     return [*prefix, *POST_FIELDS, *suffix]
 
 
+
+
+# The reference's stream steps, one operator each -------------------------------------
+
+
+def decode_messages(df: DataFrame, value: str = "value", keep=("timestamp",)) -> DataFrame:
+    """Message bytes as text, with the kept columns (the other source columns dropped).
+
+    A cast rather than a decode, so invalid UTF-8 never raises.
+    """
+    return df.select(F.col(value).cast("string").alias(value), *keep)
+
+
+def parse_json(df: DataFrame, column: str = "value", schema=None) -> DataFrame:
+    """Parse a JSON text column against a declared schema, permissively.
+
+    Bad input gives a struct of nulls and never drops the row (``from_json`` in
+    ``PERMISSIVE`` mode); fields of the wrong type are null on their own.
+    """
+    from postflow.schema import POST_RECORD
+
+    schema = POST_RECORD if schema is None else schema
+    return df.withColumn(column, F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}))
+
+
+def flatten_struct(df: DataFrame, column: str = "value", keep=("timestamp",)) -> DataFrame:
+    """Promote a struct column's fields to columns, followed by the kept columns."""
+    return df.select(f"{column}.*", *keep)
+
+
+def null_sentinels(df: DataFrame, sentinels: dict | None = None) -> DataFrame:
+    """Null exact placeholder texts per column: ``{column: text or [texts]}``."""
+    from postflow.schema import PLACEHOLDERS
+
+    sentinels = PLACEHOLDERS if sentinels is None else sentinels
+    cols = {}
+    for column, texts in sentinels.items():
+        if column not in df.columns:
+            continue
+        texts = [texts] if isinstance(texts, str) else list(texts)
+        cols[column] = F.when(F.col(column).isin(*texts), F.lit(None)).otherwise(F.col(column))
+    return df.withColumns(cols)
+
+
+def cast_integers(df: DataFrame, columns=("downloaded", "follower_count", "index"), to: str = "int") -> DataFrame:
+    """Cast columns leniently: text is trimmed and its fraction dropped; junk or
+    overflow gives null. Numeric columns use a plain ``try_cast``."""
+    from pyspark.sql import types as T
+
+    from postflow.functions.counts import lenient_int
+
+    cols = {}
+    for c in columns:
+        if c not in df.columns:
+            continue
+        if isinstance(df.schema[c].dataType, T.StringType):
+            cols[c] = lenient_int(F.col(c)).try_cast(to)
+        else:
+            cols[c] = F.col(c).try_cast(to)
+    return df.withColumns(cols)
+
+
+def drop_columns(df: DataFrame, columns=INT_FIELDS) -> DataFrame:
+    return df.drop(*columns)
+
+
+def validate_events(df: DataFrame, column: str = "body") -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows of ``validate_records``."""
+    return split_valid(validate_records(df, column))
+
+
+def clean_stream(messages: DataFrame, count_mode: str = "scaled", sentinels: bool = True) -> DataFrame:
+    """Clean topic messages: twelve columns, one row per message, stateless.
+
+    ``count_mode='scaled'`` and ``sentinels=True`` give the unified rules;
+    ``count_mode='compat'`` with ``sentinels=False`` gives the serving table's
+    legacy rules. Works on batch and streaming input alike.
+    """
+    from postflow.schema import SERVING_COLUMNS
+
+    records = read_posts(messages, fields=POST_FIELDS, profile=False)
+    if sentinels:
+        records = null_placeholders(records)
+    count = scaled_count("follower_count") if count_mode == "scaled" else legacy_count("follower_count")
+    cleaned = records.withColumns(
+        {
+            "tag_list": split_tags("tag_list"),
+            "follower_count": count,
+            "save_location": strip_marker("save_location"),
+        }
+    )
+    return cleaned.select(*SERVING_COLUMNS)
+
+
 __all__ = [
+    "decode_messages",
+    "parse_json",
+    "flatten_struct",
+    "null_sentinels",
+    "cast_integers",
+    "drop_columns",
+    "validate_events",
+    "clean_stream",
     "read_posts",
     "read_bodies",
     "validate_records",

@@ -7,7 +7,9 @@ from postflow.sources.tables import (
     SERVING,
     TOPIC,
     read_table,
+    stream_source,
     table_path,
+    table_query,
     topic_stream,
 )
 
@@ -16,6 +18,8 @@ __all__ = [
     "read_table",
     "table_path",
     "topic_stream",
+    "stream_source",
+    "table_query",
     "TOPIC",
     "ARCHIVE",
     "SERVING",

@@ -46,3 +46,18 @@ def topic_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def stream_source(spark: SparkSession, format: str = "kafka", path: str | None = None, **options) -> DataFrame:
+    """The topic as a stream: Kafka with its options, or files with Kafka's columns."""
+    return topic_stream(spark, path, format=format, table=options.pop("table", TOPIC), **options)
+
+
+def table_query(spark: SparkSession, sql: str, tables: dict) -> DataFrame:
+    """Run ad-hoc SQL over tables registered by name.
+
+    ``tables`` maps each name used in ``sql`` to a DataFrame (a catalog table,
+    files or a JDBC read); they are passed to ``spark.sql`` as named arguments,
+    so ``{name}`` in the SQL text refers to them without global views.
+    """
+    return spark.sql(sql, **tables)

@@ -142,6 +142,16 @@ def jdbc_batch_writer(url: str, table: str, checkpoint: str, batch_col: str = "s
     return write
 
 
+def jdbc_sink(df: DataFrame, url: str, table: str, checkpoint: str, **options):
+    """Start appending a stream to a JDBC table, replay-safely (see ``jdbc_batch_writer``)."""
+    return (
+        df.writeStream.outputMode("append")
+        .foreachBatch(jdbc_batch_writer(url, table, checkpoint, **options))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def console_sink(df: DataFrame, format: str = "console", query_name: str | None = None):
     """Print (or keep in memory, with ``format='memory'``) each micro-batch in append mode."""
     writer = df.writeStream.outputMode("append").format(format)
