@@ -95,6 +95,21 @@ def pagerank(
         ranks = round_.select("node", F.col("_next").alias("rank"))
 
 
+def _stars_only(e: DataFrame) -> bool:
+    """True when edges ``hi > lo`` form stars: every ``hi`` has one edge and no node
+    is both a ``hi`` and a ``lo``. Stars are exactly the graphs that neither step
+    changes, so this is the stopping test, done in one aggregation."""
+    roles = e.select(F.col("hi").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).union(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    bad = (
+        roles.groupBy("node")
+        .agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+        .filter((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of an undirected graph given as edges ``a, b``.
 
@@ -128,10 +143,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .union(joined.select("hi", F.col("m").alias("lo")))
             .distinct()
         )
-        small = _cut(small)
-        changed = small.subtract(e).limit(1).count() + e.subtract(small).limit(1).count()
-        e = small
-        if changed == 0:
+        e = _cut(small)
+        if _stars_only(e):
             break
     centres = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
