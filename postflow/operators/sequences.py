@@ -1,9 +1,10 @@
 """Order-dependent operators over long ordered sequences: sessions and running maxima.
 
 A plain window over a whole key would sort every row of a hot key in one task. Both
-operators here cut each key's sequence into chunks (of time or of offsets), work
-within each chunk, and carry what crosses chunk boundaries through a small summary
-of one row per chunk, so no task ever holds more than one chunk of one key.
+operators here cut each key's sequence into chunks (of time or of offsets) and sort
+only within a chunk; what crosses chunk boundaries is carried by small summaries
+(local sessions, or one row per chunk), so no task ever sorts more than one chunk
+of one key.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def sessionize(
     Returns ``key, session_start, session_last, posts`` where ``session_start`` and
     ``session_last`` are the first and last time of the session and ``posts`` its rows
     (equal times all count).
+
+    Rows are ordered only within (key, chunk of time) and folded into local
+    sessions; the local sessions of a key are then stitched in time order. A key has
+    at most (time span / gap) + (time span / chunk) local sessions, whatever its
+    number of rows, so even a key holding a third of all rows is cheap to stitch.
     """
     gap = gap_seconds * _US
     chunk_us = chunk_seconds * _US
@@ -35,45 +41,26 @@ def sessionize(
 
     in_chunk = Window.partitionBy("_k", "_c").orderBy("_t")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_t").over(in_chunk)
-    rows = rows.withColumn("_prev", prev).withColumn(
-        "_local_start", F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t"))
-    ).withColumn("_run_start", F.max("_local_start").over(upto))
-
-    chunks = rows.groupBy("_k", "_c").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.max("_local_start").alias("_max_local"),
+    local_start = F.when(F.col("_t") - F.lag("_t").over(in_chunk) > gap, F.col("_t"))
+    rows = rows.withColumn("_ls", local_start).withColumn(
+        "_ls", F.coalesce(F.max("_ls").over(upto), F.min("_t").over(upto))
     )
-    by_chunk = Window.partitionBy("_k").orderBy("_c")
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(by_chunk)
-    first_starts = prev_last.isNull() | (F.col("_first") - prev_last > gap)
-    chunks = (
-        chunks.withColumn("_first_starts", first_starts)
-        .withColumn(
-            "_chunk_last_start",
-            F.coalesce(F.col("_max_local"), F.when(F.col("_first_starts"), F.col("_first"))),
-        )
-        .withColumn("_carried", F.max("_chunk_last_start").over(before))
-        .select("_k", "_c", "_first", "_first_starts", "_carried")
+    local = rows.groupBy("_k", "_c", "_ls").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last")
     )
-    start = F.coalesce(
-        F.col("_run_start"),
-        F.when(F.col("_first_starts"), F.col("_first")),
-        F.col("_carried"),
+    by_time = Window.partitionBy("_k").orderBy("_ls")
+    prev_last = F.lag("_last").over(by_time)
+    starts = F.when(prev_last.isNull() | (F.col("_ls") - prev_last > gap), F.col("_ls"))
+    stitched = local.withColumn("_s", starts).withColumn(
+        "_s", F.max("_s").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return (
-        rows.join(chunks, ["_k", "_c"])
-        .withColumn("_s", start)
-        .groupBy("_k", "_s")
-        .agg(F.count(F.lit(1)).alias("posts"), F.max("_t").alias("_l"))
-        .select(
-            F.col("_k").alias(key),
-            F.timestamp_micros("_s").alias("session_start"),
-            F.timestamp_micros("_l").alias("session_last"),
-            "posts",
-        )
+    return stitched.groupBy("_k", "_s").agg(
+        F.sum("_n").alias("posts"), F.max("_last").alias("_l")
+    ).select(
+        F.col("_k").alias(key),
+        F.timestamp_micros("_s").alias("session_start"),
+        F.timestamp_micros("_l").alias("session_last"),
+        F.col("posts").cast("bigint").alias("posts"),
     )
 
 

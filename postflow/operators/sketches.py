@@ -54,7 +54,13 @@ def frequent_items(
     schema = T.StructType(
         [T.StructField("item", T.StringType()), T.StructField("count", T.LongType())]
     )
-    summaries = df.select(items_col).mapInPandas(_misra_gries(capacity, items_col), schema)
+    from postflow.session import run_dir
+
+    # The summaries hold at most ``capacity + 1`` rows per task; storing them once
+    # lets the total and the items read them without summarising twice.
+    path = run_dir(df.sparkSession, "frequent_items")
+    df.select(items_col).mapInPandas(_misra_gries(capacity, items_col), schema).write.parquet(path)
+    summaries = df.sparkSession.read.parquet(path)
     merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
     total = merged.filter(F.col("item").isNull()).select(F.sum("estimate")).scalar()
     threshold = total * F.lit(support - error / 2.0)
