@@ -13,7 +13,7 @@ def top_k_with_ties(
     group_cols=(),
     item_cols=None,
     rank_col: str = "rank",
-    buckets: int = 32,
+    buckets: int = 256,
 ) -> DataFrame:
     """Keep rows whose rank within their group is at most ``k``.
 

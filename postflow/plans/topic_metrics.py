@@ -643,3 +643,40 @@ r AS (SELECT *, CASE
     WHEN NOT json_valid(txt) THEN 'syntax'
     WHEN json_type(txt) <> 'OBJECT' THEN 'not_object' END AS reason FROM d)
 SELECT "partition", "offset", "timestamp", reason, value FROM r WHERE reason IS NOT NULL"""
+
+
+def category_rolling_week(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Per category and UTC day with posts: the day's posts and the trailing week's.
+
+    ``posts_week`` sums the posts of the day and the ``days - 1`` days before it
+    (days without posts count as zero) and ``avg_week`` is that sum over ``days``.
+    The window runs over one row per category and day, never over messages.
+    """
+    daily = category_counts_daily(spark, base).withColumn("_d", F.unix_date("day"))
+    week = Window.partitionBy("category").orderBy("_d").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "day",
+        "category",
+        "posts",
+        F.sum("posts").over(week).alias("posts_week"),
+        (F.sum("posts").over(week) / F.lit(days)).alias("avg_week"),
+    )
+
+
+def follower_growth_leaders(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k profiles whose follower count grew most over the topic's span, ties kept."""
+    growth = profile_follower_growth(spark, base)
+    ranked = top_k_with_ties(growth, "change", k, item_cols=["profile_id"])
+    return ranked.select("profile_id", "first_count", "last_count", "change", F.col("rank").cast("int"))
+
+
+CATEGORY_ROLLING_WEEK_SQL = f"""WITH {_P},
+d AS (SELECT CAST({utc_sql('"timestamp"')} AS DATE) AS day, category, COUNT(*) AS posts
+      FROM posts WHERE readable AND category_is_text GROUP BY ALL)
+SELECT a.day, a.category, a.posts, sum(b.posts) AS posts_week, sum(b.posts) / 7 AS avg_week
+FROM d a JOIN d b ON a.category = b.category AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+GROUP BY a.day, a.category, a.posts"""
+
+FOLLOWER_GROWTH_LEADERS_SQL = f"""WITH g AS ({PROFILE_FOLLOWER_GROWTH_SQL}),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY change DESC) AS INTEGER) AS rank FROM g)
+SELECT * FROM r WHERE rank <= 20"""

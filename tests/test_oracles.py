@@ -32,6 +32,8 @@ CHECKED = [
     (topic_metrics, "profile_sessions"),
     (topic_metrics, "stream_late_event_report"),
     (topic_metrics, "malformed_message_quarantine"),
+    (topic_metrics, "category_rolling_week"),
+    (topic_metrics, "follower_growth_leaders"),
     (serving_history, "adhoc_serving_query"),
     (serving_history, "top_category_per_year"),
     (serving_history, "top_categories_monthly"),
