@@ -133,9 +133,13 @@ def serving_by_day(df: DataFrame) -> DataFrame:
 def copy_to_partitioned_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Append serving rows to a Parquet catalog table partitioned by UTC day.
 
-    Earlier rows of the table stay; returns the table as stored.
+    Rows are rebalanced by day first: adaptive execution sizes the write tasks, so
+    each day gets few, well-filled files, and a day with an outsized share of the
+    rows is split over several tasks instead of one. Earlier rows of the table
+    stay; returns the table as stored.
     """
-    table_sink(serving_by_day(df), path=path, table=table, partition_by="day")
+    rows = serving_by_day(df).hint("rebalance", "day")
+    table_sink(rows, path=path, table=table, partition_by="day")
     return df.sparkSession.read.table(table)
 
 

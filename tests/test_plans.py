@@ -46,3 +46,24 @@ def test_filters_reach_the_serving_scan(spark, data_root):
     df = serving_history.description_length_by_category(spark, f"{data_root}/sf0.001")
     plan = _formatted(df)
     assert "PushedFilters: [IsNotNull(category), IsNotNull(description)" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from postflow.plans import topic_streams
+
+    base = f"{data_root}/sf0.01"
+    jobs = (
+        topic_metrics.category_counts_daily,
+        topic_metrics.hourly_activity_heatmap,
+        serving_history.top_categories_monthly,
+        topic_streams.archive_topic_messages,
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(map(str, job(spark, base).drop("timestamp").collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
