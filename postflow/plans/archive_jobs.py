@@ -13,7 +13,7 @@ from postflow.functions.messages import json_string, parse_object, strip_bom
 from postflow.functions.time import utc_month_label, utc_month_start
 from postflow.operators.records import clean_batch, clean_legacy, read_bodies
 from postflow.plans.common import archive, legacy_count_sql, scaled_count_sql, serving
-from postflow.schema import BATCH_CLEAN_COLUMNS, POST_FIELDS, SERVING_COLUMNS
+from postflow.schema import BATCH_CLEAN_COLUMNS, POST_FIELDS, SERVING_COLUMNS, SERVING_ROW
 from postflow.session import path_exists, run_dir
 from postflow.sinks import preview, table_sink
 
@@ -197,7 +197,7 @@ def backfill_serving(
     Appended files carry a run id, so each run's rows can be read back.
     """
     run = uuid.uuid4().hex
-    schema = _serving_schema()
+    schema = SERVING_ROW
     paths = list(stored_paths) + ([append_path] if path_exists(spark, append_path) else [])
     stored = spark.read.schema(schema).parquet(*paths)
     new_rows = missing_rows(archive_as_serving_rows(objects), stored)
@@ -206,12 +206,6 @@ def backfill_serving(
     return mine.select(*SERVING_COLUMNS)
 
 
-def _serving_schema():
-    from postflow.schema import SERVING_ROW
-
-    return SERVING_ROW
-
-
 def archive_backfill_serving(spark: SparkSession, base: str) -> DataFrame:
     """Backfill the serving table from the archive; returns the rows appended."""
     from postflow.sources.tables import SERVING, table_path

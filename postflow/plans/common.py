@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postflow.functions.messages import json_string
 from postflow.functions.text import tag_set
 from postflow.operators.records import read_posts
 from postflow.sources.tables import ARCHIVE, REQUESTS, SERVING, TOPIC, read_table
@@ -41,17 +39,6 @@ def with_tags(df: DataFrame, col: str = "tag_list") -> DataFrame:
     return df.withColumn("tags", tag_set(col))
 
 
-__all__ = [
-    "topic",
-    "serving",
-    "archive",
-    "requests",
-    "readable_posts",
-    "topic_posts",
-    "with_tags",
-    "json_string",
-    "F",
-]
 
 
 # DuckDB reference SQL -------------------------------------------------------------

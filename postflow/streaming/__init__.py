@@ -1,0 +1,15 @@
+"""Replay-safe streaming sinks and helpers to run a stream until it has caught up."""
+
+from postflow.streaming.jobs import latest_by, run_into_batches, run_until_caught_up
+from postflow.streaming.sinks import (
+    archive_raw,
+    batch_partition_writer,
+    changelog_writer,
+    console_sink,
+    jdbc_batch_writer,
+    jdbc_sink,
+    read_batches,
+    read_changelog,
+)
+
+__all__ = [name for name in dir() if not name.startswith("_")]

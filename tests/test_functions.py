@@ -1,7 +1,6 @@
 """Column functions against the cleaning rules' edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from postflow.functions import (
     contains_word,
@@ -141,4 +140,3 @@ def test_functions_stay_in_the_jvm(spark):
     df = _one_column(spark, ["1.5k"]).select(scaled_count("v"), legacy_count("v"), tag_set("v"), url_host("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

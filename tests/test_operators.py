@@ -6,7 +6,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from postflow.operators.graph import connected_components, pagerank
 from postflow.operators.sampling import stratified_sample

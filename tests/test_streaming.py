@@ -6,7 +6,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from postflow.plans import topic_streams
 from postflow.sources.tables import topic_stream
@@ -104,8 +103,6 @@ def test_upsert_ignores_arrival_order(spark, tmp_path):
         writer = posts.writeStream.foreachBatch(lambda df, bid: topic_streams.merge_latest(df, bid, job.out, job.checkpoint))
         run_until_caught_up(writer, job.checkpoint)
         run_until_caught_up(writer, job.checkpoint)  # a restart changes nothing
-        schema = read_batches(spark, job.out, posts.schema).schema
-        del schema
         table = topic_streams.read_keyed_latest(spark, job.out, topic_streams.latest_by(
             posts, ["unique_id"], ["timestamp", "partition", "offset"], topic_streams.UPSERT_VALUES).schema)
         results.append({r.unique_id: r.title for r in table.collect()})
@@ -152,4 +149,3 @@ def test_stream_cleaning_equals_batch_cleaning(spark, data_root):
     batch = topic_streams.unified_rows(spark.read.parquet(f"{base}/pin_topic.parquet"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert F is not None
