@@ -50,10 +50,12 @@ def pagerank(
     shrinking, so the iteration converges either way, only faster.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    # Not repartitioned by node: a tag linked to most profiles would land in one
+    # task. Each step's join leaves hot nodes to adaptive skew-join splitting.
     moves = _cut(
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-        .repartition("src")
+        edges.join(out_weight, "src").select(
+            "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
+        )
     )
     nodes = moves.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
