@@ -5,6 +5,7 @@ from postflow.streaming.sinks import (
     archive_raw,
     batch_partition_writer,
     changelog_writer,
+    compact_changelog,
     console_sink,
     jdbc_batch_writer,
     jdbc_sink,

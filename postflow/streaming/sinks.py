@@ -9,7 +9,8 @@
   name joins a sink id, derived from the checkpoint, and the batch id, because a
   new checkpoint restarts batch ids at 0.
 * ``changelog_writer``: the same for aggregations in update mode; readers take
-  each key's row from the latest batch (``read_changelog``).
+  each key's row from the latest batch (``read_changelog``), optionally starting
+  from a snapshot written by ``compact_changelog``.
 * ``jdbc_batch_writer``: append to a JDBC table, deleting the batch's earlier rows
   first.
 """
@@ -81,22 +82,55 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType, keys) -> DataFrame:
+SNAPSHOT_COL = "_upto"
+
+
+def read_changelog(
+    spark: SparkSession, path: str, schema: T.StructType, keys, snapshot: str | None = None
+) -> DataFrame:
     """Current state of an update-mode aggregation: each key's row of its latest batch.
 
     Batches of one checkpoint are ordered by batch id; the sink id keeps batches of
     a different checkpoint apart. The latest row is picked with a ``max`` over
     ``(batch, row)``, which combines map-side, so a key updated in every batch is
-    never gathered in one task.
+    never gathered in one task. With ``snapshot`` (written by
+    ``compact_changelog``) only batches newer than the snapshot are read; the
+    filter on the batch partition column prunes the older folders.
     """
     keys = list(keys)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    rows = read_batches(spark, path, schema)
+    names = [f.name for f in schema.fields]
+    values = [n for n in names if n not in keys]
+    rows = read_batches(spark, path, schema).select(*names, BATCH_COL)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.select(F.max(SNAPSHOT_COL)).first()[0]
+        rows = base.select(*names, F.col(SNAPSHOT_COL).alias(BATCH_COL)).unionByName(
+            rows.filter(F.col(BATCH_COL) > F.lit(upto)) if upto is not None else rows
+        )
     latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(v) for v in values])).alias("_latest")
     picked = rows.groupBy(*keys).agg(latest)
-    return picked.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+    return picked.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(*names)
+
+
+def compact_changelog(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys,
+    snapshot: str,
+    previous: str | None = None,
+) -> str:
+    """Fold the changelog (and an earlier snapshot) into a new snapshot at ``snapshot``.
+
+    The snapshot holds one row per key and the newest batch it covers; readers
+    given it skip every batch up to that one. Nothing is deleted: old batch
+    folders stay until the caller's retention removes them.
+    """
+    rows = read_batches(spark, path, schema)
+    upto = rows.select(F.max(BATCH_COL)).first()[0]
+    state = read_changelog(spark, path, schema, keys, snapshot=previous)
+    state.withColumn(SNAPSHOT_COL, F.lit(upto)).write.parquet(snapshot)
+    return snapshot
 
 
 def jdbc_batch_writer(url: str, table: str, checkpoint: str, batch_col: str = "sink_batch", **options):

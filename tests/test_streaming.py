@@ -149,3 +149,23 @@ def test_stream_cleaning_equals_batch_cleaning(spark, data_root):
     batch = topic_streams.unified_rows(spark.read.parquet(f"{base}/pin_topic.parquet"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_changelog_compaction_keeps_the_state(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from postflow.streaming.sinks import compact_changelog, read_changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    write = batch_partition_writer(path, ckpt)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    snap = compact_changelog(spark, path, schema, ["k"], str(tmp_path / "snap1"))
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    expected = {"a": 2, "b": 5, "c": 1}
+    assert {r.k: r.n for r in read_changelog(spark, path, schema, ["k"]).collect()} == expected
+    assert {r.k: r.n for r in read_changelog(spark, path, schema, ["k"], snapshot=snap).collect()} == expected
+    snap2 = compact_changelog(spark, path, schema, ["k"], str(tmp_path / "snap2"), previous=snap)
+    write(spark.createDataFrame([("a", 9)], schema), 3)
+    assert {r.k: r.n for r in read_changelog(spark, path, schema, ["k"], snapshot=snap2).collect()} == {**expected, "a": 9}
