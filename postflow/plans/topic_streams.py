@@ -133,15 +133,6 @@ def stream_clean_unified(spark: SparkSession, base: str, work: str | None = None
 UPSERT_VALUES = ("category", "title", "follower_count", "profile_id")
 
 
-def latest_per_post(messages: DataFrame) -> DataFrame:
-    """Per unique_id, the newest message (time, then partition, then offset)."""
-    posts = _posts(messages, ("unique_id", "category", "title", "follower_count"), profile=True)
-    posts = posts.filter(F.col("unique_id").isNotNull())
-    return latest_by(
-        posts, ["unique_id"], ["timestamp", "partition", "offset"], UPSERT_VALUES
-    )
-
-
 def merge_latest(batch: DataFrame, batch_id: int, path: str, checkpoint: str) -> None:
     """Merge one micro-batch into the keyed table at ``path``.
 
