@@ -59,6 +59,8 @@ def pagerank(
     )
     nodes = moves.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
 

@@ -201,3 +201,13 @@ def test_cosine_top_k_matches_brute_force(spark):
         for rank, (_, q, s) in enumerate(sorted(sims)[:3], 1):
             expected.append((p, rank, q, round(s, 9)))
     assert got == sorted(expected)
+
+
+def test_operators_accept_empty_input(spark):
+    edges = spark.createDataFrame([], "src string, dst string, weight double")
+    assert pagerank(edges).count() == 0
+    assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
+    assert cosine_top_k(spark.createDataFrame([], "id long, term string, value double")).count() == 0
+    assert sessionize(spark.createDataFrame([], "k int, t timestamp"), "k", "t").count() == 0
+    tags = spark.createDataFrame([], "tags array<string>")
+    assert frequent_items(tags, "tags", 0.01, 0.001).count() == 0
