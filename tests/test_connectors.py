@@ -111,3 +111,31 @@ def test_memory_console_sink(spark, data_root):
     query = console_sink(decode_messages(stream), format="memory", query_name="decoded_messages").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("decoded_messages").count() == spark.read.parquet(f"{data_root}/sf0.001/pin_topic.parquet").count()
+
+
+def test_backfill_twice_appends_nothing_the_second_time(spark, data_root, tmp_path):
+    from postflow.plans.archive_jobs import backfill_serving
+    from postflow.plans.common import archive
+
+    base = f"{data_root}/sf0.001"
+    target = str(tmp_path / "serving_appends")
+    first = backfill_serving(spark, archive(spark, base), [f"{base}/pin_data.parquet"], target)
+    assert first.count() > 0
+    second = backfill_serving(spark, archive(spark, base), [f"{base}/pin_data.parquet"], target)
+    assert second.count() == 0
+
+
+def test_publish_and_quarantine_outputs(spark, data_root, tmp_path):
+    from postflow.plans.api_requests import validate_and_publish, validated_requests
+
+    base = f"{data_root}/sf0.01"
+    work = str(tmp_path / "api")
+    stored = validate_and_publish(validated_requests(spark, base), work)
+    accepted = stored.filter("status = 'accepted'")
+    topic = spark.read.parquet(f"{work}/topic")
+    assert topic.count() == accepted.count() and topic.filter(F.col("key").isNotNull()).count() == 0
+    back = read_posts(topic, profile=False).select(*POST_FIELDS)
+    assert back.exceptAll(accepted.select(*POST_FIELDS)).count() == 0
+    rejected = spark.read.parquet(f"{work}/rejected")
+    assert rejected.count() == stored.filter("status = 'rejected'").count()
+    assert rejected.filter(F.size("errors") == 0).count() == 0
