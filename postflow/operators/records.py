@@ -204,7 +204,7 @@ def post_columns(prefix=(), suffix=()) -> list[str]:
 
 
 
-# The reference's stream steps, one operator each -------------------------------------
+# The stream cleaning steps, one operator each ----------------------------------------
 
 
 def decode_messages(df: DataFrame, value: str = "value", keep=("timestamp",)) -> DataFrame:

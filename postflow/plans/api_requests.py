@@ -98,7 +98,7 @@ def duplicate_request_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the stored request log -----------------------------------
+# DuckDB SQL stating what the queries over the stored request log return
 
 _TEXT = ("category", "unique_id", "title", "description", "follower_count", "tag_list",
          "is_image_or_video", "image_src", "save_location")

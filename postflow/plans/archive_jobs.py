@@ -214,7 +214,7 @@ def archive_backfill_serving(spark: SparkSession, base: str) -> DataFrame:
     return backfill_serving(spark, archive(spark, base), [table_path(base, SERVING)], appended)
 
 
-# DuckDB reference SQL over the stored archive ----------------------------------------
+# DuckDB SQL stating what the queries over the stored archive return
 
 _TEXT_FIELDS = ("category", "unique_id", "title", "description", "follower_count", "tag_list",
                 "is_image_or_video", "image_src", "save_location")

@@ -41,7 +41,7 @@ def with_tags(df: DataFrame, col: str = "tag_list") -> DataFrame:
 
 
 
-# DuckDB reference SQL -------------------------------------------------------------
+# DuckDB SQL stating what queries return ---------------------------------------------
 # Building blocks for SQL that states what a query returns, over the stored tables
 # registered as views under their own names.
 

@@ -17,7 +17,7 @@ from postflow.schema import PLACEHOLDERS, SERVING_COLUMNS
 from postflow.session import run_dir, unique_name
 from postflow.sinks import table_sink
 
-# The reference ad-hoc query: every stored row and column.
+# The standard ad-hoc query: every stored row and column.
 SERVING_SELECT_ALL = "SELECT * FROM {table}"
 
 
@@ -166,7 +166,7 @@ __all__ = [
 ]
 
 
-# DuckDB reference SQL over the stored serving table --------------------------------
+# DuckDB SQL stating what the queries over the stored serving table return
 
 ADHOC_SERVING_QUERY_SQL = "SELECT * FROM pin_data"
 

@@ -470,7 +470,7 @@ def malformed_message_quarantine(spark: SparkSession, base: str, path: str | Non
     return spark.read.parquet(target).select(*QUARANTINE_COLUMNS)
 
 
-# DuckDB reference SQL over the stored topic -------------------------------------------
+# DuckDB SQL stating what the queries over the stored topic return
 
 _P = TOPIC_POSTS_SQL
 

@@ -277,7 +277,7 @@ def approx_distinct_posts_daily(spark: SparkSession, base: str, work: str | None
 
 
 
-# DuckDB reference SQL over the stored topic -------------------------------------------
+# DuckDB SQL stating what the queries over the stored topic return
 
 _P = TOPIC_POSTS_SQL
 

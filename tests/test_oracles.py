@@ -102,7 +102,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
-def test_query_matches_reference_sql(spark, tables, module, name):
+def test_query_matches_its_sql(spark, tables, module, name):
     base, con = tables
     df = getattr(module, name)(spark, base)
     result = con.execute(getattr(module, name.upper() + "_SQL"))

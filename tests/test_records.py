@@ -37,6 +37,7 @@ def _with(**changes):
 
 _ABSENT = object()
 
+# Request bodies made up for the test, several deliberately broken.
 PAYLOADS = [
     ("none", json.dumps(VALID), [], True),
     ("extra key", _with(extra=1), [], True),
@@ -86,6 +87,7 @@ def _messages(spark, values):
 
 
 def test_permissive_read(spark):
+    # Message values made up for the test; the last six are deliberately broken.
     values = [
         json.dumps(VALID).encode(),
         _with(extra=1).encode(),
@@ -114,6 +116,7 @@ def test_permissive_read(spark):
 
 
 def test_read_issue_on_text_values(spark):
+    # Deliberately broken values, made up for the test.
     df = _messages(spark, [b"null", b"  {\"a\": 1}  ", b"  [1]", b"{", b"\xc3\x28"])
     got = [r.x for r in df.select("offset", read_issue("value").alias("x")).orderBy("offset").collect()]
     assert got == ["not_object", None, "not_object", "syntax", "encoding"]

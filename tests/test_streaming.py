@@ -42,6 +42,7 @@ def _stream(spark, folder):
 def test_archive_survives_restart_exactly_once(spark, tmp_path):
     src = str(tmp_path / "topic")
     first = [_message(f"u{i}", i, 0, i) for i in range(5)]
+    # The last message carries a deliberately invalid byte, made up for the test.
     second = [_message(f"u{i}", i, 1, i) for i in range(5)] + [dict(_message("x", 1, 1, 9), value=b"\xff")]
     _write_files(src, [first])
     out, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
