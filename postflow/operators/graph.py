@@ -12,17 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
+class _Rounds:
+    """Tables of one iterative run, written below the shared checkpoint folder.
 
-    A fresh scan carries no plan history, so long iterations neither grow their
-    plans nor recompute earlier rounds.
+    ``cut`` materialises a DataFrame as a table and reads it back: a fresh scan
+    carries no plan history, so long iterations neither grow their plans nor
+    recompute earlier rounds. ``drop`` deletes tables of this run that no longer
+    feed anything.
     """
-    from postflow.session import run_dir
 
-    path = run_dir(df.sparkSession, "graph_rounds")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    def __init__(self, spark):
+        from postflow.session import run_dir
+
+        self.spark = spark
+        self.root = run_dir(spark, "graph_rounds")
+        self.count = 0
+
+    def cut(self, df: DataFrame) -> tuple[DataFrame, str]:
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def drop(self, *paths: str) -> None:
+        from postflow.session import remove_own
+
+        for path in paths:
+            if path is not None:
+                remove_own(self.spark, path)
 
 
 def pagerank(
@@ -49,10 +66,11 @@ def pagerank(
     has several components, as a profile-tag graph does; other errors keep
     shrinking, so the iteration converges either way, only faster.
     """
+    rounds = _Rounds(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     # Not repartitioned by node: a tag linked to most profiles would land in one
     # task. Each step's join leaves hot nodes to adaptive skew-join splitting.
-    moves = _cut(
+    moves, _ = rounds.cut(
         edges.join(out_weight, "src").select(
             "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
         )
@@ -62,7 +80,7 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks, ranks_path = rounds.cut(nodes.withColumn("rank", F.lit(1.0 / n)))
 
     def step(r: DataFrame) -> DataFrame:
         return (
@@ -77,13 +95,14 @@ def pagerank(
     while True:
         for _ in range(max(check_every - 2, 0)):
             ranks = step(ranks)
-        earlier = _cut(ranks)
+        earlier, earlier_path = rounds.cut(ranks)
+        rounds.drop(ranks_path)
         last = step(earlier)
         latest = step(last)
         done += max(check_every, 2)
         # One job yields the newest iterate, its change and the extrapolated ranks.
         extrapolated = (F.col("rank") - F.lit(d2) * F.col("_old")) / F.lit(1.0 - d2)
-        round_ = _cut(
+        round_, ranks_path = rounds.cut(
             latest.join(last.withColumnRenamed("rank", "_prev"), "node")
             .join(earlier.withColumnRenamed("rank", "_old"), "node")
             .select(
@@ -93,8 +112,10 @@ def pagerank(
                 F.abs(F.col("rank") - F.col("_prev")).alias("_change"),
             )
         )
+        rounds.drop(earlier_path)
         change = round_.select(F.sum("_change")).first()[0]
         if change is None or change < tol or done >= max_iter:
+            rounds.drop(rounds.root + "/00001")
             return round_.select("node", "rank")
         ranks = round_.select("node", F.col("_next").alias("rank"))
 
@@ -122,10 +143,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     number of rounds. Returns ``node, component`` for every node on an edge,
     ``component`` being the smallest node of its component.
     """
+    rounds = _Rounds(edges.sparkSession)
     e = edges.filter(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
     ).distinct()
-    e = _cut(e)
+    e, e_path = rounds.cut(e)
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
         both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
@@ -147,7 +169,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .union(joined.select("hi", F.col("m").alias("lo")))
             .distinct()
         )
-        e = _cut(small)
+        e, new_path = rounds.cut(small)
+        rounds.drop(e_path)
+        e_path = new_path
         if _stars_only(e):
             break
     centres = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()

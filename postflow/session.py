@@ -44,3 +44,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (such as a superseded iteration round).
+
+    Only for paths a job made itself in the same run; never for inputs, outputs
+    named by the caller, or anything found in the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
