@@ -68,8 +68,14 @@ def _stateful(job: Job, stream: DataFrame, keys) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Messages stored by ``archive_topic``, read through the sink's commit log."""
-    return spark.read.schema(ARCHIVED_MESSAGE).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    """Messages stored by ``archive_topic``, read through the sink's commit log;
+    empty when nothing has been archived yet."""
+    from postflow.session import path_exists
+    from postflow.streaming.sinks import MICROS_FORMAT
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARCHIVED_MESSAGE)
+    return spark.read.schema(ARCHIVED_MESSAGE).option("timestampFormat", MICROS_FORMAT).json(path)
 
 
 def archive_topic(messages: DataFrame, path: str, checkpoint: str):

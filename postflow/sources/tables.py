@@ -35,14 +35,21 @@ def topic_stream(
     With ``format='kafka'`` the options go to the Kafka source as they are (for
     example ``kafka.bootstrap.servers``, ``subscribe`` and ``startingOffsets``).
     Otherwise ``path`` is a folder of message files with the Kafka source's columns;
-    ``table`` picks the files named ``<table>.parquet`` within it (None takes all).
+    ``table`` picks the table ``<table>.parquet`` within it, which may be one file
+    or a folder of files (None takes every file of ``path``).
     """
+    from postflow.session import is_directory
+
     reader = spark.readStream.format(format).options(**options)
     if format == "kafka":
         return reader.load()
     reader = reader.schema(TOPIC_MESSAGE)
     if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.{format}")
+        table_dir = table_path(path, table).replace(".parquet", f".{format}")
+        if is_directory(spark, table_dir):
+            path = table_dir
+        else:
+            reader = reader.option("pathGlobFilter", f"{table}.{format}")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

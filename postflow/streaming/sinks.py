@@ -74,11 +74,18 @@ changelog_writer = batch_partition_writer
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows stored by ``batch_partition_writer``, with their batch columns."""
+    """Rows stored by ``batch_partition_writer``, with their batch columns.
+
+    Empty when no batch has been stored yet (the stream had no data).
+    """
+    from postflow.session import path_exists
+
     full = T.StructType(
         list(schema.fields)
         + [T.StructField(BATCH_ID_COL, T.LongType()), T.StructField(BATCH_COL, T.StringType())]
     )
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 

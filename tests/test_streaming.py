@@ -170,3 +170,17 @@ def test_changelog_compaction_keeps_the_state(spark, tmp_path):
     snap2 = compact_changelog(spark, path, schema, ["k"], str(tmp_path / "snap2"), previous=snap)
     write(spark.createDataFrame([("a", 9)], schema), 3)
     assert {r.k: r.n for r in read_changelog(spark, path, schema, ["k"], snapshot=snap2).collect()} == {**expected, "a": 9}
+
+
+def test_topic_table_may_be_a_folder_or_empty(spark, data_root, tmp_path):
+    base = str(tmp_path / "tables")
+    spark.read.parquet(f"{data_root}/sf0.001/pin_topic.parquet").repartition(3).write.parquet(f"{base}/pin_topic.parquet")
+    live = topic_streams.profile_popularity_live(spark, base)
+    batch = topic_streams.profile_popularity_live(spark, f"{data_root}/sf0.001")
+    assert sorted(live.collect()) == sorted(batch.collect())
+    empty = str(tmp_path / "empty")
+    spark.createDataFrame([], spark.read.parquet(f"{data_root}/sf0.001/pin_topic.parquet").schema).write.parquet(
+        f"{empty}/pin_topic.parquet")
+    assert topic_streams.profile_popularity_live(spark, empty).count() == 0
+    assert topic_streams.archive_topic_messages(spark, empty).count() == 0
+    assert topic_streams.stream_trending_tags_sliding(spark, empty).count() == 0
