@@ -27,7 +27,7 @@ def topic_stream(
     path: str,
     format: str = "parquet",
     table: str | None = TOPIC,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     **options,
 ) -> DataFrame:
     """Subscribe to the post topic as a stream.
@@ -36,7 +36,10 @@ def topic_stream(
     example ``kafka.bootstrap.servers``, ``subscribe`` and ``startingOffsets``).
     Otherwise ``path`` is a folder of message files with the Kafka source's columns;
     ``table`` picks the table ``<table>.parquet`` within it, which may be one file
-    or a folder of files (None takes every file of ``path``).
+    or a folder of files (None takes every file of ``path``). Each micro-batch takes
+    at most ``max_files_per_trigger`` files, so catching up on a large backlog runs
+    as bounded, separately committed batches (for Kafka pass
+    ``maxOffsetsPerTrigger`` instead).
     """
     from postflow.session import is_directory
 
