@@ -558,7 +558,7 @@ SELECT CAST({utc_sql('first')} AS DATE) AS day, COUNT(*) AS new_profiles FROM f
 PROFILE_CATEGORY_AFFINITY_SQL = f"""WITH {_P},
 c AS (SELECT profile_id, category, COUNT(*) AS n FROM posts
       WHERE readable AND profile_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
-r AS (SELECT *, sum(n) OVER (PARTITION BY profile_id) AS posts,
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY profile_id) AS BIGINT) AS posts,
         row_number() OVER (PARTITION BY profile_id ORDER BY n DESC, category) AS k FROM c)
 SELECT profile_id, posts, category AS top_category, n / posts AS share FROM r WHERE k = 1"""
 
@@ -673,7 +673,7 @@ def follower_growth_leaders(spark: SparkSession, base: str, k: int = 20) -> Data
 CATEGORY_ROLLING_WEEK_SQL = f"""WITH {_P},
 d AS (SELECT CAST({utc_sql('"timestamp"')} AS DATE) AS day, category, COUNT(*) AS posts
       FROM posts WHERE readable AND category_is_text GROUP BY ALL)
-SELECT a.day, a.category, a.posts, sum(b.posts) AS posts_week, sum(b.posts) / 7 AS avg_week
+SELECT a.day, a.category, a.posts, CAST(sum(b.posts) AS BIGINT) AS posts_week, sum(b.posts) / 7 AS avg_week
 FROM d a JOIN d b ON a.category = b.category AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
 GROUP BY a.day, a.category, a.posts"""
 
