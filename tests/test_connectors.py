@@ -139,3 +139,25 @@ def test_publish_and_quarantine_outputs(spark, data_root, tmp_path):
     rejected = spark.read.parquet(f"{work}/rejected")
     assert rejected.count() == stored.filter("status = 'rejected'").count()
     assert rejected.filter(F.size("errors") == 0).count() == 0
+
+
+def test_failed_publish_fails_the_job(spark, data_root, tmp_path):
+    import pytest
+
+    from postflow.plans.api_requests import validate_and_publish, validated_requests
+
+    with pytest.raises(Exception):
+        validate_and_publish(
+            validated_requests(spark, f"{data_root}/sf0.001"), str(tmp_path / "api"), topic_format="no-such-sink"
+        )
+
+
+def test_stream_popularity_equals_batch(spark, data_root):
+    from postflow.functions import scaled_count
+
+    base = f"{data_root}/sf0.01"
+    streamed = topic_streams.profile_popularity_live(spark, base)
+    posts = read_posts(spark.read.parquet(f"{base}/pin_topic.parquet"), fields=("unique_id", "follower_count")).filter(
+        F.col("readable") & F.col("profile_id").isNotNull()).withColumn("n", scaled_count("follower_count"))
+    batch = latest_follower_counts(posts)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
