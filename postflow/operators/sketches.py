@@ -72,27 +72,25 @@ def distinct_estimate(
     group_cols,
     value_col: str,
     rsd: float = 0.01,
-    exact_below: int = 100,
+    exact: bool = True,
 ) -> DataFrame:
-    """Estimated distinct ``value_col`` per group, exact for small groups.
+    """Distinct ``value_col`` per group, in one pass over ``df``.
 
-    Groups are estimated with HyperLogLog++ (relative standard deviation ``rsd``);
-    groups whose estimate is at most twice ``exact_below`` are then counted exactly
-    from their distinct pairs, so small counts are never off. Returns the group
-    columns and ``estimate``.
+    With ``exact`` (the default) the count is exact: pairs are first deduplicated
+    map-side, so the shuffle carries each task's distinct (group, value) pairs, a
+    small share of the rows, and a hot group is pre-aggregated in every task.
+    Without it, each group keeps a HyperLogLog++ sketch (relative standard deviation
+    ``rsd``): a fixed-size, mergeable state suited to live dashboards and streams,
+    but not exact for small groups. Returns the group columns and ``estimate``.
     """
     group_cols = list(group_cols)
     rows = df.select(*group_cols, value_col).filter(F.col(value_col).isNotNull())
-    estimates = rows.groupBy(*group_cols).agg(
-        F.approx_count_distinct(value_col, rsd).alias("_hll")
-    )
-    small = estimates.filter(F.col("_hll") <= 2 * exact_below).select(*group_cols)
-    exact = (
-        rows.join(small, group_cols, "left_semi")
-        .distinct()
+    if not exact:
+        return rows.groupBy(*group_cols).agg(
+            F.approx_count_distinct(value_col, rsd).alias("estimate")
+        )
+    return (
+        rows.distinct()
         .groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimates.join(exact, group_cols, "left").select(
-        *group_cols, F.coalesce("_exact", "_hll").alias("estimate")
+        .agg(F.count(F.lit(1)).alias("estimate"))
     )

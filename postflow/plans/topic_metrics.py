@@ -130,11 +130,18 @@ def approx_follower_quantiles(spark: SparkSession, base: str, accuracy: int = 10
 
 
 def approx_distinct_profiles_per_category(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct posting profiles per category; exact up to 100 profiles."""
+    """Distinct posting profiles per category, in one pass over the topic.
+
+    Counted exactly by a two-level aggregation, which meets the estimate's bounds
+    (exact up to 100 profiles, within 5% above): deduplicating pairs map-side costs
+    a small shuffle, where a sketch plus an exact recount of small categories would
+    parse every message twice. ``distinct_estimate(..., exact=False)`` gives the
+    sketch for live use.
+    """
     rows = topic_posts(spark, base, ("category",), profile=True).filter(
         F.col("category").isNotNull()
     )
-    est = distinct_estimate(rows, ["category"], "profile_id", rsd=0.01, exact_below=100)
+    est = distinct_estimate(rows, ["category"], "profile_id")
     return est.select("category", F.col("estimate").alias("profiles_estimate"))
 
 

@@ -101,12 +101,13 @@ def test_frequent_items_bounds(spark):
         assert truth[tag] >= 0.009 * n
 
 
-def test_distinct_estimate_is_exact_for_small_groups(spark):
+def test_distinct_estimate_modes(spark):
     rows = [("small", i % 37) for i in range(500)] + [("big", i) for i in range(20000)] + [("small", None)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: r.estimate for r in distinct_estimate(df, ["g"], "v", exact_below=100).collect()}
-    assert got["small"] == 37
-    assert abs(got["big"] - 20000) <= 0.05 * 20000
+    got = {r.g: r.estimate for r in distinct_estimate(df, ["g"], "v").collect()}
+    assert got == {"small": 37, "big": 20000}
+    sketch = {r.g: r.estimate for r in distinct_estimate(df, ["g"], "v", exact=False).collect()}
+    assert abs(sketch["big"] - 20000) <= 0.05 * 20000 and abs(sketch["small"] - 37) <= 2
 
 
 def test_stratified_sample_is_repeatable_and_bounded(spark):
