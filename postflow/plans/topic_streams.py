@@ -249,6 +249,21 @@ def stream_category_counts_hourly(
     return counts.select("window_start", "window_end", "category", "posts")
 
 
+def stream_category_share_hourly(
+    spark: SparkSession, base: str, work: str | None = None, watermark: str | None = None
+) -> DataFrame:
+    """Each category's share of an hour's posts, from the stream's hourly counts.
+
+    The share is taken over the hour's categories, one row each, so the window
+    never spans messages.
+    """
+    from pyspark.sql import Window
+
+    counts = stream_category_counts_hourly(spark, base, work, watermark)
+    hour_total = F.sum("posts").over(Window.partitionBy("window_start"))
+    return counts.withColumn("share", F.col("posts") / hour_total)
+
+
 def sliding_tag_counts(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     posts = with_tags(_posts(messages, ("tag_list",)))
     tags = posts.select("timestamp", F.explode("tags").alias("tag"))
@@ -337,3 +352,7 @@ w AS (SELECT tag, to_timestamp((floor(epoch_us("timestamp") / 900000000) - k) *
 c AS (SELECT window_start, tag, COUNT(*) AS posts FROM w GROUP BY ALL),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY window_start ORDER BY posts DESC) AS INTEGER) AS rank FROM c)
 SELECT * FROM r WHERE rank <= 5"""
+
+STREAM_CATEGORY_SHARE_HOURLY_SQL = f"""WITH c AS ({STREAM_CATEGORY_COUNTS_HOURLY_SQL})
+SELECT window_start, window_end, category, posts, posts / sum(posts) OVER (PARTITION BY window_start) AS share
+FROM c"""

@@ -65,6 +65,7 @@ CHECKED = [
     (topic_streams, "profile_popularity_hourly"),
     (topic_streams, "stream_category_counts_hourly"),
     (topic_streams, "stream_trending_tags_sliding"),
+    (topic_streams, "stream_category_share_hourly"),
 ]
 
 TABLES = ("pin_topic", "pin_data", "pin_archive", "post_requests")
