@@ -184,3 +184,21 @@ def test_topic_table_may_be_a_folder_or_empty(spark, data_root, tmp_path):
     assert topic_streams.profile_popularity_live(spark, empty).count() == 0
     assert topic_streams.archive_topic_messages(spark, empty).count() == 0
     assert topic_streams.stream_trending_tags_sliding(spark, empty).count() == 0
+
+
+def test_snapshot_reads_prune_older_batches(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from postflow.streaming.sinks import compact_changelog, read_changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    write = batch_partition_writer(path, ckpt)
+    for b in range(3):
+        write(spark.createDataFrame([("a", b)], schema), b)
+    snap = compact_changelog(spark, path, schema, ["k"], str(tmp_path / "snap"))
+    write(spark.createDataFrame([("a", 7)], schema), 3)
+    df = read_changelog(spark, path, schema, ["k"], snapshot=snap)
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(_batch" in plan
+    assert [tuple(r) for r in df.collect()] == [("a", 7)]
