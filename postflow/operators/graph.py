@@ -11,42 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-class _Rounds:
-    """Tables of one iterative run, written below the shared checkpoint folder.
-
-    ``cut`` materialises a DataFrame as a table and reads it back: a fresh scan
-    carries no plan history, so long iterations neither grow their plans nor
-    recompute earlier rounds. ``drop`` deletes tables of this run that no longer
-    feed anything.
-    """
-
-    def __init__(self, spark):
-        from postflow.session import run_dir
-
-        self.spark = spark
-        self.root = run_dir(spark, "graph_rounds")
-        self.count = 0
-
-    def cut(self, df: DataFrame) -> tuple[DataFrame, str]:
-        self.count += 1
-        path = f"{self.root}/{self.count:05d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path), path
-
-    def drop(self, *paths: str) -> None:
-        from postflow.session import remove_own
-
-        for path in paths:
-            if path is not None:
-                remove_own(self.spark, path)
-
+from postflow.session import RunTables
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 400,
     check_every: int = 10,
     extrapolate: bool = True,
 ) -> DataFrame:
@@ -56,8 +26,9 @@ def pagerank(
     directions). Ranks start at 1/V; each step a node gets
     ``(1 - damping) / V + damping * sum(rank(u) * w(u, node) / W(u))``. Iterates
     until two consecutive steps change the ranks by less than ``tol`` in total
-    (checked every ``check_every`` steps) or ``max_iter`` steps; the result is
-    always a plain iterate, so it is the fixed point within ``tol``.
+    (checked every ``check_every`` steps), however many steps that takes; damping
+    shrinks the change by that factor a step. The result is always a plain iterate,
+    so it is the fixed point within ``tol``.
 
     With ``extrapolate``, after each check the iterate is combined with the one
     two steps earlier as ``(x[k+2] - d^2 x[k]) / (1 - d^2)``, which removes the
@@ -66,7 +37,7 @@ def pagerank(
     has several components, as a profile-tag graph does; other errors keep
     shrinking, so the iteration converges either way, only faster.
     """
-    rounds = _Rounds(edges.sparkSession)
+    rounds = RunTables(edges.sparkSession, "graph_rounds")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     # Not repartitioned by node: a tag linked to most profiles would land in one
     # task. Each step's join leaves hot nodes to adaptive skew-join splitting.
@@ -91,7 +62,6 @@ def pagerank(
         )
 
     d2 = damping * damping
-    done = 0
     while True:
         for _ in range(max(check_every - 2, 0)):
             ranks = step(ranks)
@@ -99,7 +69,6 @@ def pagerank(
         rounds.drop(ranks_path)
         last = step(earlier)
         latest = step(last)
-        done += max(check_every, 2)
         # One job yields the newest iterate, its change and the extrapolated ranks.
         extrapolated = (F.col("rank") - F.lit(d2) * F.col("_old")) / F.lit(1.0 - d2)
         round_, ranks_path = rounds.cut(
@@ -114,7 +83,7 @@ def pagerank(
         )
         rounds.drop(earlier_path)
         change = round_.select(F.sum("_change")).first()[0]
-        if change is None or change < tol or done >= max_iter:
+        if change is None or change < tol:
             rounds.drop(rounds.root + "/00001")
             return round_.select("node", "rank")
         ranks = round_.select("node", F.col("_next").alias("rank"))
@@ -135,20 +104,20 @@ def _stars_only(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as edges ``a, b``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which
     contract each component to a star around its smallest node in a logarithmic
-    number of rounds. Returns ``node, component`` for every node on an edge,
+    number of rounds, and ends when only stars are left. Returns ``node, component`` for every node on an edge,
     ``component`` being the smallest node of its component.
     """
-    rounds = _Rounds(edges.sparkSession)
+    rounds = RunTables(edges.sparkSession, "graph_rounds")
     e = edges.filter(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
     ).distinct()
     e, e_path = rounds.cut(e)
-    for _ in range(max_rounds):
+    while not _stars_only(e):
         # Large star: link every larger neighbour of u to u's smallest neighbour.
         both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
             e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
@@ -172,8 +141,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e, new_path = rounds.cut(small)
         rounds.drop(e_path)
         e_path = new_path
-        if _stars_only(e):
-            break
     centres = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return members.union(centres)

@@ -1,26 +1,34 @@
 """Where jobs keep their checkpoints, outputs and intermediate tables.
 
 Everything a job writes goes below the session's ``spark.checkpoint.dir`` (a shared
-folder on a cluster), in a fresh subfolder per run. Only when the session names no
-such folder, as in local tests, a temporary folder is created and set.
+folder on a cluster), in a fresh subfolder per run. A session that runs on this machine
+alone may leave the setting out; a temporary folder is then created and set.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new temporary folder if unset."""
+    """The session's checkpoint folder.
+
+    If none is set, a local session gets a new temporary folder. On a cluster each
+    executor would write to its own disk there, so that is an error.
+    """
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if re.fullmatch(r"local(\[.*\])?", master) is None:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="postflow-")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
@@ -63,3 +71,29 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class RunTables:
+    """Intermediate tables of one run, written below the shared checkpoint folder.
+
+    ``cut`` materialises a DataFrame as a table and reads it back: a fresh scan
+    carries no plan history, so long iterations neither grow their plans nor
+    recompute earlier rounds, and a lost executor costs no finished table. ``drop``
+    deletes tables of this run that no longer feed anything.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+        self.count = 0
+
+    def cut(self, df: DataFrame) -> tuple[DataFrame, str]:
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def drop(self, *paths: str | None) -> None:
+        for path in paths:
+            if path is not None:
+                remove_own(self.spark, path)
