@@ -108,17 +108,18 @@ def _covered(hits: list[dict]) -> int:
     for stretch in stretches.values():
         pairs: set[tuple[int, int]] = set()
         own: set[int] = set()
+        longest: set[int] = set()
         for h in sorted(stretch, key=lambda h: h["item_at"]):
             more = {(a, b) for a, b in zip(h["item_held"], h["held"]) if a or b}
             if not _one_to_one(pairs | more):
-                # The stretch up to here stands; a new one begins.
-                covered |= own
+                # The values break with those before: only the longest part counts.
                 pairs, own = set(), set()
                 if not _one_to_one(more):
                     continue
             pairs |= more
             own |= set(range(h["item_at"], h["item_at"] + len(h["held"])))
-        covered |= own
+            longest = max(longest, own, key=len).copy()
+        covered |= longest
     return len(covered)
 
 
