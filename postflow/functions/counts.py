@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from postflow.functions.columns import as_column
 
 # Digits with an optional fraction and an optional magnitude suffix.
-SCALED_PATTERN = r"^([0-9]{1,12}(?:[.][0-9]{1,9})?)([kKmMbB]?)$"
+SCALED_PATTERN = r"^([0-9]{1,12}(?:[.][0-9]{1,9})?)([kKmMbB]?)\z"
 
 # A leniently castable integer: optional sign, digits, optional dropped fraction.
-LENIENT_INT_PATTERN = r"^ *([+-]?)([0-9]*)([.][0-9]*)? *$"
+LENIENT_INT_PATTERN = r"^ *([+-]?)([0-9]*)([.][0-9]*)? *\z"
 
 # Legacy suffix replacements, applied in this order and case-sensitively.
 LEGACY_SUFFIXES = (("k", "000"), ("M", "000000"), ("B", "000000000"))

@@ -7,6 +7,8 @@ read from the variant with typed getters, so a message is never parsed twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from postflow.schema import BOM
 # Reasons a value is unreadable, in the order they are tested.
 ISSUES = ("null", "empty", "encoding", "bom", "syntax", "not_object")
 
+# Ends the array that a text is wrapped in; no text can know it.
+_END = uuid.uuid4().hex
+
 _OBJECT_START = r"^[ \t\r\n]*[{]"
 
 
@@ -24,6 +29,20 @@ def value_text(col) -> Column:
     return as_column(col).cast("string")
 
 
+def parse_single_value(text) -> Column:
+    """Variant of the one JSON value that the text holds; null if it holds anything else.
+
+    Spark's parser stops behind the first value. Inside an array whose last item is known,
+    trailing text or a second value breaks the syntax or moves that item.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END}"]')))
+    alone = F.transform(
+        F.array(wrapped),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return F.get(alone, F.lit(0))
+
+
 def read_issue(value) -> Column:
     """Why a binary message value cannot be read as an object, or null when it can."""
     v = as_column(value)
@@ -33,7 +52,7 @@ def read_issue(value) -> Column:
         .when(F.octet_length(v) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("encoding"))
         .when(text.startswith(BOM), F.lit("bom"))
-        .when(F.try_parse_json(text).isNull(), F.lit("syntax"))
+        .when(parse_single_value(text).isNull(), F.lit("syntax"))
         .when(~text.rlike(_OBJECT_START), F.lit("not_object"))
     )
 
@@ -42,7 +61,7 @@ def parse_object(text) -> Column:
     """Variant of a JSON object held in text, or null when the text is not one."""
     t = as_column(text)
     return F.when(
-        t.rlike(_OBJECT_START) & ~t.startswith(BOM), F.try_parse_json(t)
+        t.rlike(_OBJECT_START) & ~t.startswith(BOM), parse_single_value(t)
     )
 
 
@@ -97,7 +116,7 @@ def json_int_or_digits(v, name: str, type_: str = "int") -> Column:
     text = json_text(v, name)
     return (
         F.when(kind == F.lit("BIGINT"), F.try_variant_get(as_column(v), _path(name), type_))
-        .when((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+$"), text.try_cast(type_))
+        .when((kind == F.lit("STRING")) & text.rlike(r"^-?[0-9]+\z"), text.try_cast(type_))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postflow.session import RunTables
 
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -109,8 +110,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which
     contract each component to a star around its smallest node in a logarithmic
-    number of rounds, and ends when only stars are left. Returns ``node, component`` for every node on an edge,
-    ``component`` being the smallest node of its component.
+    number of rounds, and ends when only stars are left. Returns ``node, component``
+    for every node on an edge, ``component`` being the smallest node of its component.
     """
     rounds = RunTables(edges.sparkSession, "graph_rounds")
     e = edges.filter(F.col("a") != F.col("b")).select(

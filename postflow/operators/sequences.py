@@ -1,10 +1,9 @@
 """Order-dependent operators over long ordered sequences: sessions and running maxima.
 
 A plain window over a whole key would sort every row of a hot key in one task. Both
-operators here cut each key's sequence into chunks (of time or of offsets) and sort
-only within a chunk; what crosses chunk boundaries is carried by small summaries
-(local sessions, or one row per chunk), so no task ever sorts more than one chunk
-of one key.
+operators here cut each key's sequence into chunks (of time or of offsets) and carry
+what crosses chunk boundaries in one summary row per chunk, so no task ever sorts more
+than one chunk of one key.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ def sessionize(
     key: str,
     time: str,
     gap_seconds: int = 1800,
-    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Sessions of each key: maximal runs whose consecutive times are at most the gap apart.
 
@@ -28,25 +26,16 @@ def sessionize(
     ``session_last`` are the first and last time of the session and ``posts`` its rows
     (equal times all count).
 
-    Rows are ordered only within (key, chunk of time) and folded into local
-    sessions; the local sessions of a key are then stitched in time order. A key has
-    at most (time span / gap) + (time span / chunk) local sessions, whatever its
-    number of rows, so even a key holding a third of all rows is cheap to stitch.
+    Times are cut into buckets as wide as the gap, so the rows of one bucket always
+    share a session and are only aggregated, in each task first. The buckets of a key
+    are then joined up in time order; their number depends on the time span, not on
+    the number of rows, so even a key holding a third of all rows is cheap.
     """
     gap = gap_seconds * _US
-    chunk_us = chunk_seconds * _US
-    rows = df.select(
-        F.col(key).alias("_k"), F.unix_micros(F.col(time)).alias("_t")
-    ).withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
-
-    in_chunk = Window.partitionBy("_k", "_c").orderBy("_t")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_start = F.when(F.col("_t") - F.lag("_t").over(in_chunk) > gap, F.col("_t"))
-    rows = rows.withColumn("_ls", local_start).withColumn(
-        "_ls", F.coalesce(F.max("_ls").over(upto), F.min("_t").over(upto))
-    )
-    local = rows.groupBy("_k", "_c", "_ls").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_last")
+    rows = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time)).alias("_t"))
+    bucket = (F.col("_t") - F.pmod(F.col("_t"), F.lit(gap))).alias("_b")
+    local = rows.groupBy("_k", bucket).agg(
+        F.min("_t").alias("_ls"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
     by_time = Window.partitionBy("_k").orderBy("_ls")
     prev_last = F.lag("_last").over(by_time)

@@ -1,10 +1,10 @@
 """Bounded-memory summaries: frequent items and distinct counts.
 
-``frequent_items`` keeps a Misra-Gries summary of at most ``capacity`` counters per
-task. Summaries merge by adding counters and, when more than ``capacity`` remain,
-subtracting the next-largest counter from all; each item's count is then
-under-estimated by at most n / (capacity + 1) for n summarised items, and adding the
-per-task summaries keeps that bound for the whole input.
+``frequent_items`` keeps a Misra-Gries summary per task: when there are many counters,
+the same amount is subtracted from all and those at zero go. What a task subtracts in
+total stays within half the allowed error for the rows it has read, so adding the
+summaries keeps that bound for the whole input. A row brings several items, so the
+number of counters is bounded by 2 / error times the items per row.
 """
 
 from __future__ import annotations
@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _misra_gries(capacity: int, column: str):
+def _misra_gries(error: float, column: str):
     import pandas as pd
 
+    capacity = math.ceil(2.0 / error)
+
     def summarise(batches):
         counters = pd.Series(dtype="int64")
-        rows = 0
+        rows = removed = 0
         for pdf in batches:
             rows += len(pdf)
             items = pdf[column].explode().dropna()
             if items.empty:
                 continue
             counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
+            cut = int(error / 2 * rows) - removed
+            if len(counters) > capacity and cut > 0:
+                cut = min(cut, int(counters.nlargest(capacity + 1).iloc[-1]))
+                removed += cut
                 counters = counters - cut
                 counters = counters[counters > 0]
         out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
@@ -49,17 +53,15 @@ def frequent_items(
     ``(support - error) * n``; ``estimate`` lies within ``error * n`` of the true
     count. Returns ``item, estimate``.
     """
-    # Counters per task so that the under-estimate stays below error / 2.
-    capacity = math.ceil(2.0 / error)
     schema = T.StructType(
         [T.StructField("item", T.StringType()), T.StructField("count", T.LongType())]
     )
     from postflow.session import run_dir
 
-    # The summaries hold at most ``capacity + 1`` rows per task; storing them once
+    # The summaries are small; storing them once
     # lets the total and the items read them without summarising twice.
     path = run_dir(df.sparkSession, "frequent_items")
-    df.select(items_col).mapInPandas(_misra_gries(capacity, items_col), schema).write.parquet(path)
+    df.select(items_col).mapInPandas(_misra_gries(error, items_col), schema).write.parquet(path)
     summaries = df.sparkSession.read.parquet(path)
     merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
     total = merged.filter(F.col("item").isNull()).select(F.sum("estimate")).scalar()

@@ -86,7 +86,7 @@ def duplicate_request_report(spark: SparkSession, base: str) -> DataFrame:
     return (
         requests(spark, base)
         .filter(F.col("body").isNotNull() & (F.col("body") != ""))
-        .groupBy("body")
+        .groupBy(F.sha2("body", 256).alias("digest"))
         .agg(
             F.min("request_id").alias("first_request_id"),
             F.count(F.lit(1)).alias("requests"),

@@ -53,9 +53,8 @@ def infer_record_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
     ``string`` for strings, mixed kinds or only nulls. Fully distributed: each key
     keeps only the set of kinds it has seen.
     """
-    objects = bodies.select(parse_object(strip_bom(F.col(body))).alias("v")).filter(
-        F.col("v").isNotNull()
-    )
+    parsed = F.explode(F.array(parse_object(strip_bom(F.col(body))))).alias("v")  # parsed once
+    objects = bodies.select(parsed).filter(F.col("v").isNotNull())
     entries = objects.select(
         F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field_name", "value")
     )
@@ -149,7 +148,8 @@ def archive_serving_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Posts by unique_id that reached the archive, the serving table, or both."""
     archived = (
         archive(spark, base)
-        .select(json_string(parse_object(strip_bom(F.col("body"))), "unique_id").alias("unique_id"))
+        .select(F.explode(F.array(parse_object(strip_bom(F.col("body"))))).alias("v"))  # parsed once
+        .select(json_string("v", "unique_id").alias("unique_id"))
         .filter(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
         .agg(F.count(F.lit(1)).alias("archive_objects"))

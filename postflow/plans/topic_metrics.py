@@ -236,7 +236,7 @@ def duplicate_post_report(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.lit(1)).alias("messages"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
         )
         .filter(F.col("messages") >= 2)
     )

@@ -53,6 +53,9 @@ def topic_stream(
             path = table_dir
         else:
             reader = reader.option("pathGlobFilter", f"{table}.{format}")
+    if "maxFileAge" not in options:
+        # By default, files over a week older than the newest one would be passed over.
+        reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -165,3 +165,18 @@ def test_similar_profiles_and_rank_against_brute_force(spark, tables):
     for (kind, p), i in idx.items():
         if kind == "p":
             assert abs(scores[p] - r[i]) <= 1e-10
+
+
+def test_frequent_items_keep_their_bounds_with_many_items(spark):
+    from pyspark.sql import functions as F
+
+    from postflow.operators.sketches import frequent_items
+
+    # 60,000 rows of four items; `common` is on exactly 1% of them, `close` on 0.95%.
+    row = F.col("id")
+    items = [F.concat(F.lit(c), F.pmod(F.xxhash64(row, F.lit(c)), F.lit(3000)).cast("string")) for c in "abc"]
+    marked = F.when(row % 100 == 0, "common").when((row % 100 == 1) & (row % 2000 > 99), "close").otherwise(F.concat(F.lit("d"), (row % 3001).cast("string")))
+    rows = spark.range(0, 60000, 1, 1).select(F.array(*items, marked).alias("tags"))
+    found = {r.item: r.estimate for r in frequent_items(rows, "tags", support=0.01, error=0.001).collect()}
+    assert abs(found["common"] - 600) <= 60
+    assert set(found) <= {"common", "close"}

@@ -140,3 +140,17 @@ def test_functions_stay_in_the_jvm(spark):
     df = _one_column(spark, ["1.5k"]).select(scaled_count("v"), legacy_count("v"), tag_set("v"), url_host("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_exactly_one_json_object_and_whole_numbers(spark):
+    # Made-up values: trailing text, joined objects and line feeds behind numbers.
+    from postflow.functions.counts import legacy_count, scaled_count
+    from postflow.functions.messages import json_int_or_digits, parse_object
+
+    texts = ['{"index":"7"}', '{"index":"7\\n"}', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{}],[{}', ' {"index": 3} \n', "[1]", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select(parse_object("t").isNotNull(), json_int_or_digits(parse_object("t"), "index")).collect()
+    assert [r[0] for r in got] == [True, True, False, False, False, False, True, False, False]
+    assert [r[1] for r in got] == [7, None, None, None, None, None, 3, None, None]
+    counts = spark.createDataFrame([("12k\n",), ("12k",)], "t string").select(scaled_count("t"), legacy_count("t")).collect()
+    assert [tuple(r) for r in counts] == [(None, None), (12000, 12000)]

@@ -52,7 +52,7 @@ def _sessions_brute(events, gap):
     return sorted(out)
 
 
-def test_sessionize_matches_brute_force_across_chunks(spark):
+def test_sessionize_matches_brute_force_for_any_gap(spark):
     rng = random.Random(7)
     base = datetime.datetime(2026, 12, 1, tzinfo=datetime.timezone.utc)
     events = []
@@ -63,10 +63,9 @@ def test_sessionize_matches_brute_force_across_chunks(spark):
             events.append((key, t))
     events += [(99, base)] * 3  # a key with repeated equal times
     df = spark.createDataFrame(events, "k int, t timestamp")
-    gap = datetime.timedelta(minutes=30)
-    expected = _sessions_brute(events, gap)
-    for chunk in (600, 3600, 86400):
-        got = sessionize(df, "k", "t", gap_seconds=1800, chunk_seconds=chunk).collect()
+    for minutes in (10, 30, 60):
+        expected = _sessions_brute(events, datetime.timedelta(minutes=minutes))
+        got = sessionize(df, "k", "t", gap_seconds=60 * minutes).collect()
         got = sorted((r.k, r.session_start.replace(tzinfo=datetime.timezone.utc),
                       r.session_last.replace(tzinfo=datetime.timezone.utc), r.posts) for r in got)
         assert got == [(k, s, l, n) for k, s, l, n in expected]
@@ -212,3 +211,10 @@ def test_operators_accept_empty_input(spark):
     assert sessionize(spark.createDataFrame([], "k int, t timestamp"), "k", "t").count() == 0
     tags = spark.createDataFrame([], "tags array<string>")
     assert frequent_items(tags, "tags", 0.01, 0.001).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    from postflow.operators.graph import connected_components
+
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
