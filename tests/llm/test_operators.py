@@ -131,12 +131,13 @@ def test_line_dedup_links_changed_lines(spark):
     rng = random.Random(2)
     rows = []
     for i in range(60):
-        line = sentence(rng, 80).split()
+        size = rng.choice([10, 20, 40, 80])
+        line = sentence(rng, size).split()
         rows.append((2 * i, " ".join(line)))
-        line[rng.randrange(80)] = "changed"
+        line[rng.randrange(size)] = "changed"
         rows.append((2 * i + 1, " ".join(line)))
     emptied = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()
-    assert all(r.doc_id % 2 for r in emptied) and len(emptied) >= 30  # two lines far apart in bits may be missed
+    assert all(r.doc_id % 2 for r in emptied) and len(emptied) >= 54  # lines that share no key are missed
 
 
 def test_chats_survive_control_strings(spark):
