@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.time import utc_date
 from postflow.operators.records import validate_records
-from postflow.plans.common import requests
+from postflow.plans.common import TOPIC_POSTS_SQL, requests, topic_posts
 from postflow.schema import POST_FIELDS
 from postflow.session import run_dir
 from postflow.sinks import publish_events, table_sink
@@ -67,6 +67,21 @@ def rejected_request_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def request_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted posts by unique_id, and whether the topic has them: the API replies
+    without waiting for its message to be sent."""
+    accepted = (
+        validated_requests(spark, base).filter("status = 'accepted'").groupBy("unique_id")
+        .agg(F.count("*").alias("requests"), F.min("received_at").alias("first_received"))
+    )
+    sent = (
+        topic_posts(spark, base, ("unique_id",)).filter("unique_id IS NOT NULL").groupBy("unique_id")
+        .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_sent"))
+    )
+    both = accepted.join(sent, "unique_id", "left").withColumn("messages", F.coalesce("messages", F.lit(0).cast("long")))
+    return both.withColumn("delivered", F.col("messages") > 0)
+
+
 def api_traffic_by_agent_daily(spark: SparkSession, base: str) -> DataFrame:
     """Requests, distinct callers and empty bodies per UTC day and client kind."""
     empty = F.col("body").isNull() | (F.col("body") == "")
@@ -148,6 +163,14 @@ WITH v AS ({VALIDATED_REQUESTS_SQL.replace('SELECT request_id, CASE', 'SELECT re
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, error, COUNT(*) AS requests
 FROM (SELECT received_at, unnest(errors) AS error FROM v) GROUP BY ALL"""
 
+REQUEST_DELIVERY_AUDIT_SQL = f"""
+WITH {TOPIC_POSTS_SQL},
+v AS ({VALIDATED_REQUESTS_SQL.replace('SELECT request_id, CASE', 'SELECT request_id, received_at, CASE', 1)}),
+a AS (SELECT unique_id, count(*) AS requests, min(received_at) AS first_received FROM v WHERE status = 'accepted' GROUP BY ALL),
+m AS (SELECT unique_id, count(*) AS messages, min("timestamp") AS first_sent FROM posts WHERE readable GROUP BY ALL)
+SELECT unique_id, requests, first_received, coalesce(messages, 0) AS messages, first_sent, messages IS NOT NULL AS delivered
+FROM a LEFT JOIN m USING (unique_id)"""
+
 API_TRAFFIC_BY_AGENT_DAILY_SQL = """
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, user_agent, COUNT(*) AS requests,
        COUNT(DISTINCT client_ip) AS callers, COUNT(*) FILTER (WHERE body IS NULL OR body = '') AS empty_bodies

@@ -37,7 +37,8 @@ def _value_kind(v) -> F.Column:
     return (
         F.when(kind == "VOID", F.lit(None))
         .when(kind == "BIGINT", "integer")
-        .when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        # Integers beyond 64 bits; a shorter decimal without scale was written with a fraction, as 5.0.
+        .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "fraction")
         .when(kind == "STRING", "string")
         .when(kind == "BOOLEAN", "boolean")
@@ -183,8 +184,13 @@ def archive_as_serving_rows(objects: DataFrame) -> DataFrame:
 
 def missing_rows(candidates: DataFrame, stored: DataFrame, columns=SERVING_COLUMNS) -> DataFrame:
     """Candidates equal in all ``columns`` (nulls equal) to no stored row."""
-    cond = [candidates[c].eqNullSafe(stored[c]) for c in columns]
-    return candidates.join(stored.select(*columns), cond, "left_anti")
+
+    def digest(rows: DataFrame) -> F.Column:
+        exact = [F.unix_micros(c).alias(c) if rows.schema[c].dataType == T.TimestampType() else F.col(c) for c in columns]
+        return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
+
+    known = stored.select(digest(stored).alias("_digest"))
+    return candidates.withColumn("_digest", digest(candidates)).join(known, "_digest", "left_anti").drop("_digest")
 
 
 def backfill_serving(
@@ -206,11 +212,15 @@ def backfill_serving(
     return mine.select(*SERVING_COLUMNS)
 
 
-def archive_backfill_serving(spark: SparkSession, base: str) -> DataFrame:
-    """Backfill the serving table from the archive; returns the rows appended."""
+def archive_backfill_serving(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Backfill the serving table from the archive; returns the rows appended.
+
+    They go to the folder `target`, which counts as part of the serving table: a second run
+    with the same one appends nothing. Without it each run has a folder of its own.
+    """
     from postflow.sources.tables import SERVING, table_path
 
-    appended = run_dir(spark, "serving_backfill")
+    appended = target or run_dir(spark, "serving_backfill")
     return backfill_serving(spark, archive(spark, base), [table_path(base, SERVING)], appended)
 
 

@@ -51,13 +51,29 @@ def archive_raw(messages: DataFrame, path: str, checkpoint: str, date_col: str =
     )
 
 
+def _generation(spark: SparkSession, path: str, sid: str) -> int:
+    """A number that is higher for each new checkpoint that writes to ``path``.
+
+    Read from the names of the stored batches, so the newest one must outlive any cleaning."""
+    from postflow.session import path_exists
+
+    if not path_exists(spark, path):
+        return 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName().removeprefix(f"{BATCH_COL}=").split("-") for f in files if f.getPath().getName().startswith(f"{BATCH_COL}=")]
+    own = [int(number) for number, sink, _ in names if sink == sid]
+    return own[0] if own else max((int(number) + 1 for number, _, _ in names), default=0)
+
+
 def batch_partition_writer(path: str, checkpoint: str, format: str = "parquet", **options):
     """``foreachBatch`` function writing each micro-batch to its own partition."""
     sid = sink_id(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        generation = _generation(batch.sparkSession, path, sid)
         (
-            batch.withColumn(BATCH_COL, F.lit(f"{sid}-{batch_id:012d}"))
+            batch.withColumn(BATCH_COL, F.lit(f"{generation:06d}-{sid}-{batch_id:012d}"))
             .withColumn(BATCH_ID_COL, F.lit(batch_id).cast("long"))
             .write.format(format)
             .mode("overwrite")
@@ -97,8 +113,8 @@ def read_changelog(
 ) -> DataFrame:
     """Current state of an update-mode aggregation: each key's row of its latest batch.
 
-    Batches of one checkpoint are ordered by batch id; the sink id keeps batches of
-    a different checkpoint apart. The latest row is picked with a ``max`` over
+    Batches of one checkpoint are ordered by batch id, and those of a later checkpoint
+    come after them. The latest row is picked with a ``max`` over
     ``(batch, row)``, which combines map-side, so a key updated in every batch is
     never gathered in one task. With ``snapshot`` (written by
     ``compact_changelog``) only batches newer than the snapshot are read; the

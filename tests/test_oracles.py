@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from postflow.plans import api_requests, archive_jobs, serving_history, topic_metrics, topic_streams
+from postflow.plans import api_requests, archive_jobs, profile_history, serving_history, topic_metrics, topic_streams
 
 CHECKED = [
     (topic_metrics, "category_counts_daily"),
@@ -47,6 +47,8 @@ CHECKED = [
     (serving_history, "serving_to_partitioned_table"),
     (api_requests, "api_validate_and_publish"),
     (api_requests, "rejected_request_report"),
+    (api_requests, "request_delivery_audit"),
+    (profile_history, "profile_retention_monthly"),
     (api_requests, "api_traffic_by_agent_daily"),
     (api_requests, "duplicate_request_report"),
     (archive_jobs, "archive_size_by_month"),

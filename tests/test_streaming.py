@@ -172,6 +172,19 @@ def test_changelog_compaction_keeps_the_state(spark, tmp_path):
     assert {r.k: r.n for r in read_changelog(spark, path, schema, ["k"], snapshot=snap2).collect()} == {**expected, "a": 9}
 
 
+def test_changelog_follows_a_new_checkpoint(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from postflow.streaming.sinks import read_changelog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    for order in (("one", "two"), ("two", "one")):
+        path = str(tmp_path / "-".join(order))
+        for n, checkpoint in enumerate(order):
+            batch_partition_writer(path, checkpoint)(spark.createDataFrame([("a", n)], schema), 0)
+        assert [r.n for r in read_changelog(spark, path, schema, ["k"]).collect()] == [1]
+
+
 def test_topic_table_may_be_a_folder_or_empty(spark, data_root, tmp_path):
     base = str(tmp_path / "tables")
     spark.read.parquet(f"{data_root}/sf0.001/pin_topic.parquet").repartition(3).write.parquet(f"{base}/pin_topic.parquet")
