@@ -122,11 +122,18 @@ def test_line_dedup_keeps_one_occurrence(spark):
     got = {r.doc_id: r.text for r in result.collect()}
     assert result.columns == docs.columns and result.count() == len(rows)
     assert got == {
-        1: rows[0][1], 2: rows[1][1].split("\n")[1], 3: "", 4: long, 5: "x y z q own", 6: None, 7: "", 8: "", 9: "Title\n\nshort",
+        1: rows[0][1], 2: rows[1][1].split("\n")[1], 3: "Title", 4: long, 5: "x y z q own", 6: None, 7: "", 8: "", 9: "Title\n\nshort",
     }
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_short_lines_of_texts_without_others(spark):
+    poem = "own words\n\nnobody else\nwrote these"
+    rows = [(1, "a line that many texts share"), (2, f"{poem}\na line that many texts share")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: poem}
+
+
 def test_line_dedup_links_changed_lines(spark):
     rng = random.Random(2)
     rows = []
