@@ -245,3 +245,20 @@ def test_license_alignment(spark):
     found = [r[0] for r in spark.createDataFrame(rows, "t string").select(find_licenses("t")).collect()]
     assert [[m.license for m in f] for f in found] == [["MIT"], ["CC-BY-NC-4.0"], [], [], [], ["MIT"]]
     assert rows[0][0][found[0][0].start : found[0][0].end] == "Released under the MIT License"
+
+
+def test_related_licenses_are_told_apart(spark):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    expected = {
+        header.format("", 3): "GPL-3.0", header.format("", 2): "GPL-2.0", header.format("Lesser ", 2.1): "LGPL-2.1", header.format("Affero ", 3): "AGPL-3.0",
+        f"{clauses}\nTHIS SOFTWARE IS PROVIDED BY Us": "BSD-2-Clause",
+        f"{clauses}3. Neither the name of Us nor the names of our friends may be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "see https://creativecommons.org/licenses/by-nd/3.0/": "CC-BY-ND-3.0",
+        "Our code is available under the MIT license": "MIT", "Published under the GPLv2": "GPL-2.0", "SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was not distributed with this file, You can obtain one at x": "MPL-2.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "Dedicated to all under CC0": "CC0-1.0",
+    }
+    rows = spark.createDataFrame([(t,) for t in expected], "t string").select("t", find_licenses("t").alias("found")).collect()
+    assert {r.t: [m.license for m in r.found] for r in rows} == {t: [name] for t, name in expected.items()}
