@@ -147,6 +147,26 @@ def test_line_dedup_links_changed_lines(spark):
     assert all(r.doc_id % 2 for r in emptied) and len(emptied) >= 54  # lines that share no key are missed
 
 
+def test_line_dedup_finds_long_lines_with_words_put_in(spark):
+    rng = random.Random(3)
+    long = sentence(rng, 256).split()
+    rows = [(1, " ".join(long)), (2, " ".join([*long[:3], "one", *long[3:]])), (3, " ".join([*long[:9], *sentence(rng, 20).split(), *long[9:]]))]
+    assert [r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()] == [rows[0][1], "", ""]
+
+
+def test_line_dedup_finds_pairs_among_lines_that_share_words(spark):
+    # Common words bring many unrelated lines under the same keys.
+    rng, rows = random.Random(9), []
+    for i in range(1500):
+        line = [f"c{n}" for n in rng.sample(range(40), 10)] + sentence(rng, 20).split()
+        rows.append((i, " ".join(line)))
+        for at in rng.sample(range(10, 30), 3):
+            line[at] = f"new{rng.random()}"
+        rows.append((i + 10000, " ".join(line)))
+    emptied = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()
+    assert all(r.doc_id >= 10000 for r in emptied) and len(emptied) >= 0.95 * 1500
+
+
 def test_chats_survive_control_strings(spark):
     # Turns made up for this test; some try to end a turn or start another one.
     said = [
