@@ -1,7 +1,8 @@
 """Documents that contain benchmark questions, verbatim or with other numbers and names.
 
 Texts turn into templates: numbers, names and units become typed placeholders, all other
-words are lower-cased. Windows of a benchmark item's template are joined with the same
+words are lower-cased. A capital marks a name, at the start of a sentence only if the texts do not
+usually write the word small. Windows of a benchmark item's template are joined with the same
 windows of the documents by their hash. Where windows meet, the values behind the
 placeholders must match one to one throughout a stretch: a question about Ann with 3
 apples may return as Bob with 5, but not as Bob and Tom by turns.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from postflow.llm.text_runs import LOWER, RollingHash, byte_set, code_of, find_words, mix, text_slices
+from postflow.llm.text_runs import LOWER, RollingHash, Texts, byte_set, code_of, find_words, mix, text_slices
 from postflow.session import RunTables
 
 #: Words that are units when they follow a number.
@@ -42,45 +44,98 @@ MIN_WORDS = 5
 _BITS = 26
 
 
-def _templates(batches: Iterator[pa.RecordBatch], widths: list[int], bitmap: np.ndarray | None, items: bool) -> Iterator[pa.RecordBatch]:
+class _Tokens(NamedTuple):
+    """The words of a slice of texts: a code for each, and which are what."""
+
+    bounds: np.ndarray
+    value: np.ndarray
+    number: np.ndarray
+    capital: np.ndarray
+    opening: np.ndarray
+
+
+def _tokens(texts: Texts) -> _Tokens:
+    data = texts.data.copy()
+    # A comma or point between two digits belongs to the number.
+    inner = np.zeros(len(data), bool)
+    inner[1:-1] = ((data[1:-1] == 44) | (data[1:-1] == 46)) & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
+    edges = texts.offsets[1:-1]
+    inner[edges[edges > 0] - 1] = False
+    inner[edges[edges < len(data)]] = False
+    data[inner] = 128
+    texts = texts._replace(data=data)
+    words = find_words(texts, _TOKEN)
+    value = mix(RollingHash(LOWER[data].astype(np.uint64) + np.uint64(1)).of(words.starts, words.ends))
+    head = data[words.starts]
+    sentence = np.cumsum(_STOP[data], dtype=np.int64)[words.starts]
+    opening = np.ones(len(head), bool)
+    opening[1:] = sentence[1:] != sentence[:-1]
+    opening[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
+    second = data[np.minimum(words.starts + 1, len(data) - 1)]
+    capital = _CAPITAL[head] | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    return _Tokens(words.bounds, value, _DIGIT[head], capital, opening)
+
+
+def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """word, and how much more often it is written small than with a capital within sentences."""
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            words = _tokens(texts)
+            told = ~words.number & ~(words.capital & words.opening)
+            word, place = np.unique(words.value[told], return_inverse=True)
+            small = np.bincount(place, np.where(words.capital[told], -1, 1), len(word)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(small)], names=["word", "small"])
+
+
+def _bitmap(frame: DataFrame, column: str) -> np.ndarray:
+    """A bit for the low end of each hash in `column`."""
+    bit = F.col(column).bitwiseAND((1 << _BITS) - 1)
+    places = frame.groupBy(F.shiftright(bit, 6).alias("place")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")
+    ).collect()
+    bitmap = np.zeros(1 << (_BITS - 6), np.int64)
+    for place, bits in places:
+        bitmap[place] = bits
+    return bitmap.view(np.uint64)
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64((1 << _BITS) - 1)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _templates(batches: Iterator[pa.RecordBatch], widths: list[int], small: np.ndarray, bitmap: np.ndarray | None, items: bool) -> Iterator[pa.RecordBatch]:
     """Template windows: key, word number, hash, the values behind placeholders (0 for
-    plain words), and the number of words in the text."""
+    plain words), and the number of words in the text. `small` marks words usually written
+    small, `bitmap` the windows to keep."""
     units = np.sort(np.array([code_of(u) for u in UNITS], np.uint64))
     for batch in batches:
         keys = batch.column("key")
         for texts in text_slices(batch.column("text")):
-            words = find_words(texts, _TOKEN)
-            n, counts = len(words.starts), np.diff(words.bounds)
+            words = _tokens(texts)
+            value, number, counts = words.value, words.number, np.diff(words.bounds)
+            n = len(value)
             if not n:
                 continue
-            value = mix(RollingHash(LOWER[texts.data].astype(np.uint64) + np.uint64(1)).of(words.starts, words.ends))
-            head = texts.data[words.starts]
-            number = _DIGIT[head]
-            sentence = np.cumsum(_STOP[texts.data], dtype=np.int64)[words.starts]
-            opening = np.ones(n, bool)
-            opening[1:] = sentence[1:] != sentence[:-1]
-            opening[words.bounds[:-1][counts > 0]] = True
-            second = texts.data[np.minimum(words.starts + 1, len(texts.data) - 1)]
-            capital = _CAPITAL[head] | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
             unit = np.zeros(n, bool)
             after = np.flatnonzero(number[:-1]) + 1
             unit[after] = np.isin(value[after], units) & ~number[after]
-            name = capital & ~opening & ~number & ~unit
+            name = words.capital & ~(words.opening & _marked(small, value)) & ~number & ~unit
             slot = number | unit | name
             code = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, value)))
             held = np.where(slot, value, np.uint64(0)).view(np.int64)
             plain = np.concatenate([[0], np.cumsum(~slot)])
-            hashes, row = RollingHash(code), np.repeat(np.arange(len(counts)), counts)
+            hashes, exact, row = RollingHash(code), RollingHash(value), np.repeat(np.arange(len(counts)), counts)
             left = counts[row] - (np.arange(n) - words.bounds[:-1][row])
             for width in widths:
                 # An item shorter than the usual window is one window of its own length.
                 fits = (left >= width) & ((counts[row] == width) | (width == widths[0]) | (not items))
                 at = np.flatnonzero(fits)
-                at = at[2 * (plain[at + width] - plain[at]) >= width]
-                window = mix(hashes.of(at, at + width) + np.uint64(width))
+                # Few plain words would make a template of many texts: there the values must agree.
+                telling = 2 * (plain[at + width] - plain[at]) >= width
+                window = mix(np.where(telling, hashes.of(at, at + width), ~exact.of(at, at + width)) + np.uint64(width))
                 if bitmap is not None:
-                    bit = window & np.uint64((1 << _BITS) - 1)
-                    hit = (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                    hit = _marked(bitmap, window)
                     at, window = at[hit], window[hit]
                 if not len(at):
                     continue
@@ -135,19 +190,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
     kind = "at int, window long, words int, held array<long>"
     items = benchmark.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("text"))
     item_type = items.schema["key"].dataType.simpleString()
-    items, _ = tables.cut(items.mapInArrow(lambda b: _templates(b, widths, None, True), f"key {item_type}, {kind}"))
-    bit = F.col("window").bitwiseAND((1 << _BITS) - 1)
-    words = items.groupBy(F.shiftright(bit, 6).alias("place")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(window & 63 as int))")).alias("bits")
-    ).collect()
-    bitmap = np.zeros(1 << (_BITS - 6), np.int64)
-    for place, bits in words:
-        bitmap[place] = bits
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+    texts = docs.select(F.col(text_col).alias("text")).union(items.select("text"))
+    spelled = texts.mapInArrow(_spellings, "word long, small long").groupBy("word").agg(F.sum("small").alias("small"))
+    small = docs.sparkSession.sparkContext.broadcast(_bitmap(spelled.filter("small > 0"), "word"))
+    items, _ = tables.cut(items.mapInArrow(lambda b: _templates(b, widths, small.value, None, True), f"key {item_type}, {kind}"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items, "window"))
     short = [r[0] for r in items.filter(F.col("words") < width).select("words").distinct().collect()]
     rows = docs.select(F.struct(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id")).alias("key"), F.col(text_col).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
-    found = rows.mapInArrow(lambda b: _templates(b, [width, *sorted(short)], bitmap.value, False), f"key {key_type}, {kind}")
+    found = rows.mapInArrow(lambda b: _templates(b, [width, *sorted(short)], small.value, bitmap.value, False), f"key {key_type}, {kind}")
     theirs = items.select(F.col("key").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("held").alias("item_held"), F.col("words").alias("item_words"))
     met = found.drop("words").join(theirs, "window").groupBy("key", "item_id", "item_words").agg(
         F.collect_set(F.struct("at", "item_at", "held", "item_held")).alias("hits")
@@ -164,8 +215,9 @@ def contaminated_documents(
     windows of `width` words whose placeholder values match one to one.
 
     Returns `id_col` and `items`, an array of (item_id, coverage) in order of item_id, for
-    contaminated documents only. Words are runs of letters and digits. Windows need plain
-    words in half of their places. Items of fewer than `MIN_WORDS` words, null or empty
+    contaminated documents only. Words are runs of letters and digits; a number keeps its
+    commas and points. Windows with plain words in fewer than half of their places must agree in
+    every word. Items of fewer than `MIN_WORDS` words, null or empty
     texts match nothing. Rows with the same id and text give one row; rows that share only
     the id are judged apart.
     """

@@ -210,6 +210,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert drop_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_benchmark_items_of_numbers_and_names_are_found(spark):
+    # Made-up questions, copied as they are or with other values.
+    sums = "Compute 12 + 7 * 3 - 4 + 9 / 2 and 8"
+    fruit = "Ann has 3 apples. Bob has 5 pears. Cal has 9 plums."
+    price = "Yesterday the old shop sold 1,200 red lamps to people from the next town"
+    rows = [(1, f"Some text before. {sums} and after"), (2, fruit.replace("Ann", "Dan").replace("Bob", "Eve").replace("Cal", "Flo").replace("3", "4")), (3, price.replace("1,200", "900")), (4, sums.replace("7", "6"))]
+    bench = spark.createDataFrame([(1, sums), (2, fruit), (3, price)], "item_id long, text string")
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {r.doc_id: [(i.item_id, i.coverage) for i in r["items"]] for r in found} == {n: [(n, 1.0)] for n in (1, 2, 3)}
+
+
 def test_pieces_round_trip_and_n_best_are_exact(spark, docs):
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     shared = spark.sparkContext.broadcast(pieces)
