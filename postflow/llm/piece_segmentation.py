@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from postflow.llm.text_runs import RollingHash, Texts, mix, text_slices
 
-#: Runs without a space are segmented in stretches of at most so many bytes.
-LONGEST = 256
+#: In words of more bytes than this, an A* search could meet too many equal paths.
+LONG = 256
 ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<start:int,end:int,ids:array<int>>>>>>"
 _SPACE = "▁".encode()
 
@@ -79,7 +79,7 @@ class Segmenter:
         single = set(pieces.single.tolist())
         # A piece with a space behind another character would join two words.
         self.known = {t: i for i, t in enumerate(pieces.texts) if t and i not in single and not re.search(rb"[^ ] ", t)}
-        self.lengths = sorted({len(t) for t in self.known if len(t) <= LONGEST})
+        self.lengths = sorted({len(t) for t in self.known})
         data = np.frombuffer(b"".join(self.known), np.uint8)
         ends = np.cumsum([len(t) for t in self.known])
         codes = self._codes(RollingHash(data.astype(np.uint64) + np.uint64(1)), np.concatenate([[0], ends[:-1]]), ends)
@@ -95,6 +95,8 @@ class Segmenter:
 
     def n_best(self, word: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The word's `n` best segmentations, best first (fewer if it has fewer)."""
+        if len(word) > LONG:
+            return self._n_best_of_long(word, n)
         if word in self.found:
             return self.found[word]
         scores, single = self.pieces.scores, self.pieces.single
@@ -123,6 +125,29 @@ class Segmenter:
             self.found[word] = best
         return best
 
+    def _n_best_of_long(self, word: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The same by keeping the `n` best ways to each byte, in time linear in the word."""
+        scores, single = self.pieces.scores.tolist(), self.pieces.single.tolist()
+        ways: list[list[tuple[float, int, int, int]]] = [[(0.0, 0, 0, -1)]]
+        for end in range(1, len(word) + 1):
+            steps = [(end - 1, single[word[end - 1]])]
+            for length in self.lengths:
+                if length > end:
+                    break
+                piece = self.known.get(word[end - length : end])
+                if piece is not None:
+                    steps.append((end - length, piece))
+            reached = [(way[0] + scores[piece], start, rank, piece) for start, piece in steps for rank, way in enumerate(ways[start])]
+            ways.append(sorted(reached, reverse=True)[:n])
+        best = []
+        for score, at, rank, piece in ways[-1]:
+            ids = [piece]
+            while at:
+                _, at, rank, piece = ways[at][rank]
+                ids.append(piece)
+            best.append((score, tuple(ids[::-1])))
+        return best
+
     def viterbi(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """Best score, loss of the second-best, and best ids (flat, with bounds) of words."""
         sizes = ends - starts
@@ -145,7 +170,7 @@ class Segmenter:
         first, last, piece = map(np.concatenate, (first, last, piece))
         # Edges by how far their end is into its word, then by length: no node twice in a step.
         depth = last - np.repeat(base[:-1], sizes + 1)[last]
-        step = depth * (LONGEST + 1) + (last - first)
+        step = depth * (len(data) + 1) + (last - first)
         order = np.argsort(step, kind="stable")
         first, last, piece, step = first[order], last[order], piece[order], step[order]
         cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
@@ -180,18 +205,12 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _word_starts(texts: Texts) -> np.ndarray:
-    """Where words begin: at a text's start, at spaces behind other characters, and within
-    very long runs."""
+    """Where words begin: at a text's start and at spaces behind other characters."""
     space = texts.data == 32
     opens = np.zeros(len(space), bool)
     opens[1:] = space[1:] & ~space[:-1]
     opens[texts.offsets[:-1]] = True
-    starts = np.flatnonzero(opens)
-    sizes = np.diff(np.append(starts, len(space)))
-    if (sizes > LONGEST).any():
-        parts = -(-sizes // LONGEST)
-        starts = np.repeat(starts, parts) + LONGEST * _spread(np.zeros(len(parts), np.int64), parts)
-    return starts
+    return np.flatnonzero(opens)
 
 
 def _alternatives(segmenter: Segmenter, words: list[tuple[bytes, int, int]], score: float, n: int) -> list[dict]:

@@ -242,6 +242,27 @@ def test_pieces_round_trip_and_n_best_are_exact(spark, docs):
     assert [row.score, *(a.score for a in row.alternatives)] == pytest.approx(best)
 
 
+def test_long_runs_without_spaces_are_segmented_whole(spark):
+    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    segmenter, shared = Segmenter(pieces), spark.sparkContext.broadcast(pieces)
+    rng = random.Random(7)
+    for text in ("".join(rng.choice(["the", "and", "ing", "é", "日本", "tion", "/"]) for _ in range(400)), "=" * 3000):
+        word = b" " + text.encode()
+        best = [0.0]
+        for end in range(1, len(word) + 1):
+            steps = [best[end - 1] + pieces.scores[pieces.single[word[end - 1]]]]
+            steps += [best[end - k] + pieces.scores[segmenter.known[word[end - k : end]]] for k in segmenter.lengths if k <= end and word[end - k : end] in segmenter.known]
+            best.append(max(steps))
+        row = spark.createDataFrame([(text,)], "t string").select(encode("t", shared).alias("e")).select("e", decode("e.ids", shared).alias("back")).first()
+        assert row.back == text and row.e.score == pytest.approx(best[-1], abs=1e-6)
+        assert len(row.e.alternatives) == 3
+        for other in row.e.alternatives:
+            ids = list(row.e.ids)
+            for change in reversed(other.changes):
+                ids[change.start : change.end] = change.ids
+            assert b"".join(pieces.texts[i] for i in ids) == word and sum(pieces.scores[i] for i in ids) == pytest.approx(other.score)
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(8)
     rows, labels = [], []
