@@ -6,6 +6,7 @@ for each document, page or conversation, unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,12 @@ from postflow.llm.language_id import identify_languages, train_text_model
 from postflow.llm.licenses import find_licenses
 from postflow.llm.line_dedup import dedup_lines
 from postflow.llm.piece_segmentation import decode, encode, load_pieces
+from postflow.llm.quality_rules import clean_by_rules
 from postflow.llm.simhash_dedup import near_duplicate_groups
 from postflow.llm.substring_dedup import remove_repeated_passages
 from postflow.llm.toxicity import ToxicityModel, toxicity, train_toxicity
+from postflow.llm.vector_codes import encode_vectors, fit_codebooks
+from postflow.session import RunTables
 
 #: Scores from here on count as toxic.
 TOXIC_FROM = 0.3
@@ -90,3 +94,25 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licences that each document names, and where."""
     return table(spark, base, "documents").select("doc_id", find_licenses("text").alias("licenses"))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding as four bytes of code, with its error and that of its whole label."""
+    vectors = table(spark, base, "embeddings")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    coded, _ = RunTables(spark, "vector_codes").cut(
+        encode_vectors(vectors, books).select("vec_id", "label", code.alias("code"), F.col("code_error").alias("error"))
+    )
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """What the cleaning rules count in each document, and whether they keep it."""
+    return clean_by_rules(table(spark, base, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_kept_words", "faults",
+    )
