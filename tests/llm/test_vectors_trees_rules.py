@@ -113,7 +113,7 @@ def test_rules_count_as_stated():
 
 
 # The page below is made up.
-PROSE = "\n".join(f"Sentence number {n} speaks of matter {n * 7} and of nothing else at all." for n in range(12))
+PROSE = "\n".join(" ".join(f"word{17 * n * k % 499}" for k in range(1, 14)) + "." for n in range(1, 13))
 
 
 @pytest.mark.parametrize("text, kept, removed", [
