@@ -29,18 +29,41 @@ def value_text(col) -> Column:
     return as_column(col).cast("string")
 
 
+def _last_values(text: Column) -> Column:
+    """A JSON value in which an object repeats a key, as a variant with each key's last value.
+
+    If only nested objects repeat keys, they and the values beside them are kept as text. A
+    value that is no object is kept as text, too.
+    """
+
+    def last(entries: Column) -> Column:
+        later = lambda n: F.slice(entries, n + 2, F.size(entries))
+        kept = F.filter(entries, lambda e, n: ~F.exists(later(n), lambda x: x["key"] == e["key"]))
+        return F.to_variant_object(F.map_from_entries(kept))
+
+    def read(kind: str) -> Column:
+        return F.get(F.transform(F.array(F.map_entries(F.from_json(text, f"map<string,{kind}>"))), last), F.lit(0))
+
+    return F.when(text.startswith("{"), F.coalesce(read("variant"), read("string"))).otherwise(text.cast("variant"))
+
+
 def parse_single_value(text) -> Column:
     """Variant of the one JSON value that the text holds; null if it holds anything else.
 
     Spark's parser stops behind the first value. Inside an array whose last item is known,
-    trailing text or a second value breaks the syntax or moves that item.
+    trailing text or a second value breaks the syntax or moves that item. The variant parser
+    refuses objects that repeat a key, which JSON allows; those are read another way.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END}"]')))
+    framed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END}"]'))
     alone = F.transform(
-        F.array(wrapped),
+        F.array(F.try_parse_json(framed)),
         lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")),
     )
-    return F.get(alone, F.lit(0))
+    repeating = F.transform(
+        F.array(F.from_json(framed, "array<string>")),
+        lambda items: F.when((F.size(items) == 2) & (F.get(items, F.lit(1)) == _END), _last_values(F.get(items, F.lit(0)))),
+    )
+    return F.coalesce(F.get(alone, F.lit(0)), F.get(repeating, F.lit(0)))
 
 
 def read_issue(value) -> Column:

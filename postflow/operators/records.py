@@ -82,16 +82,17 @@ def read_posts(
 
 
 def read_bodies(
-    df: DataFrame, body: str = "body", fields=POST_FIELDS, profile: bool = True
+    df: DataFrame, body: str = "body", fields=POST_FIELDS, profile: bool = True, strict=()
 ) -> DataFrame:
     """Add the post fields read from a text column holding one JSON object each.
 
-    A leading byte-order mark is skipped, as archived objects start with one.
+    A leading byte-order mark is skipped, as archived objects start with one. Fields
+    named in ``strict`` are null unless they are JSON strings.
     """
     parsed = with_parsed(df, parse_object(strip_bom(F.col(body))))
     v = F.col(_VARIANT)
     cols = {"readable": v.isNotNull()}
-    cols.update(_field_columns(v, fields, profile))
+    cols.update(_field_columns(v, fields, profile, strict))
     return parsed.withColumns(cols).drop(_VARIANT)
 
 

@@ -8,12 +8,43 @@ than one chunk of one key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _US = 1_000_000
 
 
+def session_parts(pieces: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The time buckets of each key's sessions: ``key, bucket, session, last, posts``.
+
+    A session is a maximal run whose consecutive times are at most the gap apart; ``session``
+    is its first time. Times are in microseconds. ``pieces`` (``key, first, last, posts``)
+    are single rows, or rows of one bucket put together.
+
+    Times are cut into buckets as wide as the gap, so the rows of one bucket always share a
+    session and are only aggregated, in each task first. The buckets of a key are then joined
+    up in time order; their number depends on the time span, not on the number of rows, so
+    even a key holding a third of all rows is cheap.
+    """
+    gap = gap_seconds * _US
+    local = pieces.groupBy("key", time_bucket("first", gap_seconds).alias("bucket")).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("posts").alias("posts")
+    )
+    by_time = Window.partitionBy("key").orderBy("first")
+    prev_last = F.lag("last").over(by_time)
+    starts = F.when(prev_last.isNull() | (F.col("first") - prev_last > gap), F.col("first"))
+    return local.withColumn("session", starts).select(
+        "key", "bucket",
+        F.max("session").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("session"),
+        "last", "posts",
+    )
+
+
+def time_bucket(micros: str, seconds: int) -> Column:
+    """Start of the bucket of ``seconds`` that a time in microseconds lies in."""
+    return F.col(micros) - F.pmod(F.col(micros), F.lit(seconds * _US))
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -24,35 +55,37 @@ def sessionize(
 
     Returns ``key, session_start, session_last, posts`` where ``session_start`` and
     ``session_last`` are the first and last time of the session and ``posts`` its rows
-    (equal times all count).
-
-    Times are cut into buckets as wide as the gap, so the rows of one bucket always
-    share a session and are only aggregated, in each task first. The buckets of a key
-    are then joined up in time order; their number depends on the time span, not on
-    the number of rows, so even a key holding a third of all rows is cheap.
+    (equal times all count). See ``session_parts`` for how hot keys stay cheap.
     """
-    gap = gap_seconds * _US
-    rows = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time)).alias("_t"))
-    bucket = (F.col("_t") - F.pmod(F.col("_t"), F.lit(gap))).alias("_b")
-    local = rows.groupBy("_k", bucket).agg(
-        F.min("_t").alias("_ls"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
-    by_time = Window.partitionBy("_k").orderBy("_ls")
-    prev_last = F.lag("_last").over(by_time)
-    starts = F.when(prev_last.isNull() | (F.col("_ls") - prev_last > gap), F.col("_ls"))
-    stitched = local.withColumn("_s", starts).withColumn(
-        "_s", F.max("_s").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return stitched.groupBy("_k", "_s").agg(
-        F.sum("_n").alias("posts"), F.max("_last").alias("_l")
+    at = F.unix_micros(F.col(time))
+    rows = df.select(F.col(key).alias("key"), at.alias("first"), at.alias("last"), F.lit(1).alias("posts"))
+    return session_parts(rows, gap_seconds).groupBy("key", "session").agg(
+        F.sum("posts").alias("posts"), F.max("last").alias("last")
     ).select(
-        F.col("_k").alias(key),
-        F.timestamp_micros("_s").alias("session_start"),
-        F.timestamp_micros("_l").alias("session_last"),
+        F.col("key").alias(key),
+        F.timestamp_micros("session").alias("session_start"),
+        F.timestamp_micros("last").alias("session_last"),
         F.col("posts").cast("bigint").alias("posts"),
     )
 
 
+def neighbour(df: DataFrame, key: str, order: str, value: str, chunk, out: str, following: bool = False) -> DataFrame:
+    """Add the ``value`` of the row before (or after) each row of its key, null at the end.
+
+    ``order`` tells the rows of a key apart, ``value`` is never null, and ``chunk`` is a column
+    that rises with ``order``. Only the rows of one chunk of one key are sorted together; each
+    chunk hands its last value on to the next.
+    """
+    direction = (lambda c: F.col(c).desc()) if following else F.col
+    last = (F.min_by if following else F.max_by)(value, order).alias("_edge")
+    rows = df.withColumn("_chunk", chunk)
+    edges = rows.groupBy(key, "_chunk").agg(last)
+    edges = edges.select(key, "_chunk", F.lag("_edge").over(Window.partitionBy(key).orderBy(direction("_chunk"))).alias("_edge"))
+    inside = F.lag(value).over(Window.partitionBy(key, "_chunk").orderBy(direction(order)))
+    joined = rows.withColumn(out, inside).join(edges.filter(F.col("_edge").isNotNull()), [key, "_chunk"], "left")
+    return joined.withColumn(out, F.coalesce(out, "_edge")).drop("_chunk", "_edge")
+
+
 def running_max_before(
     df: DataFrame,
     keys,

@@ -32,46 +32,34 @@ def archive_size_by_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _value_kind(v) -> F.Column:
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(kind == "VOID", F.lit(None))
-        .when(kind == "BIGINT", "integer")
-        # Integers beyond 64 bits; a shorter decimal without scale was written with a fraction, as 5.0.
-        .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "fraction")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .otherwise("other")
-    )
+def _field_type(merged: F.Column) -> F.Column:
+    """A merged variant schema such as ``OBJECT<a: BIGINT>`` as a column type (``struct<a:bigint>``).
+
+    Names are followed by a colon, types never are."""
+    for old, new in (
+        (r"DECIMAL\(\d+,\d+\)(?!:)", "double"), (r"\b(DOUBLE|FLOAT)\b(?!:)", "double"), (r"\bBIGINT\b(?!:)", "bigint"),
+        (r"\bBOOLEAN\b(?!:)", "boolean"), (r"\b(STRING|VARIANT|VOID)\b(?!:)", "string"),
+        (r"\bARRAY<", "array<"), (r"\bOBJECT<", "struct<"), (": ", ":"), (", ", ","), ("`", ""),
+    ):
+        merged = F.regexp_replace(merged, old, new)
+    return merged
 
 
 def infer_record_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
     """Top-level keys of the JSON objects in ``body`` and the type that fits all values.
 
-    ``bigint`` when every non-null value is an integer, ``double`` when all are
-    numbers and some are fractions, ``boolean`` when all are booleans, and
-    ``string`` for strings, mixed kinds or only nulls. Fully distributed: each key
-    keeps only the set of kinds it has seen.
+    ``bigint`` when every non-null value is an integer, ``double`` when all are numbers and
+    some are fractions, ``boolean`` when all are booleans, ``array<T>`` and ``struct<name:T,...>``
+    when all are arrays or objects, with their parts typed alike, and ``string`` for strings,
+    mixed kinds or only nulls. Each task merges the types it sees, so only types are shuffled.
     """
     parsed = F.explode(F.array(parse_object(strip_bom(F.col(body))))).alias("v")  # parsed once
     objects = bodies.select(parsed).filter(F.col("v").isNotNull())
     entries = objects.select(
         F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field_name", "value")
     )
-    kinds = entries.groupBy("field_name").agg(
-        F.collect_set(_value_kind(F.col("value"))).alias("kinds")
-    )
-    k = F.col("kinds")
-    only = lambda *names: F.size(F.array_except(k, F.array(*[F.lit(n) for n in names]))) == 0
-    field_type = (
-        F.when(F.size(k) == 0, "string")
-        .when(only("integer"), "bigint")
-        .when(only("integer", "fraction"), "double")
-        .when(only("boolean"), "boolean")
-        .otherwise("string")
-    )
-    return kinds.select("field_name", field_type.alias("field_type"))
+    merged = entries.groupBy("field_name").agg(F.schema_of_variant_agg("value").alias("merged"))
+    return merged.select("field_name", _field_type(F.col("merged")).alias("field_type"))
 
 
 def archive_schema_inference(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from postflow.functions.text import contains_word, trim_space, url_host
 from postflow.functions.time import iso_weekday, utc_date, utc_hour
 from postflow.operators.records import read_posts
 from postflow.operators.sampling import stratified_sample
-from postflow.operators.sequences import running_max_before, sessionize
+from postflow.operators.sequences import running_max_before, session_parts, sessionize, time_bucket
 from postflow.operators.sketches import distinct_estimate, frequent_items
 from postflow.operators.topk import top_k_with_ties
 from postflow.plans.common import (
@@ -29,6 +29,7 @@ from postflow.plans.common import (
     with_tags,
 )
 from postflow.schema import PLACEHOLDERS
+from postflow.session import RunTables
 
 
 def category_counts_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -379,6 +380,41 @@ def profile_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> D
     )
 
 
+def session_length_distribution(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Lengths and sizes of the posting sessions in each category, as exact percentiles.
+
+    Sessions are told apart on one row for each profile, category and half hour. A session then
+    counts in each of its categories, and percentiles come from how often each length occurs.
+    """
+    gap = gap_minutes * 60
+    posts = read_posts(topic(spark, base), fields=("category",), profile=True, strict=("category",))
+    posts = posts.filter(F.col("readable") & F.col("profile_id").isNotNull())
+    posts = posts.select(F.col("profile_id").alias("key"), "category", F.unix_micros("timestamp").alias("t"))
+    parts = posts.groupBy("key", "category", time_bucket("t", gap).alias("bucket")).agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("posts")
+    )
+    parts, _ = RunTables(spark, "session_parts").cut(parts)
+    joined = session_parts(parts, gap)
+    whole = joined.groupBy("key", "session").agg(
+        F.expr(f"(max(last) - session) div 1000000 + {gap}").alias("length"), F.sum("posts").alias("posts")
+    )
+    categories = parts.filter("category IS NOT NULL").join(joined.select("key", "bucket", "session"), ["key", "bucket"])
+    categories = categories.select("key", "session", "category").distinct()
+    values = categories.join(whole, ["key", "session"]).select(
+        "category", F.explode(F.create_map(F.lit("length"), "length", F.lit("posts"), "posts")).alias("what", "value")
+    )
+    counts = values.groupBy("category", "what", "value").agg(F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy("category", "what")
+    counts = counts.withColumns({"upto": F.sum("n").over(within.orderBy("value")), "total": F.sum("n").over(within)})
+
+    def described(what: str) -> list:
+        own = F.col("what") == what
+        shares = [F.min(F.when(own & (F.col("upto") * 100 >= F.col("total") * p), F.col("value"))).alias(f"{what}_p{p}") for p in (50, 90, 99)]
+        return [*shares, F.max(F.when(own, F.col("value"))).alias(f"{what}_max")]
+
+    return counts.groupBy("category").agg(F.max("total").alias("sessions"), *described("length"), *described("posts"))
+
+
 def stream_late_event_report(
     spark: SparkSession, base: str, late_minutes: int = 10
 ) -> DataFrame:
@@ -631,6 +667,23 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THE
 SELECT profile_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, COUNT(*) AS posts
 FROM s GROUP BY profile_id, sid"""
 
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""WITH {_P},
+g AS (SELECT profile_id, "timestamp" AS ts, CASE WHEN category_is_text THEN category END AS category,
+        lag("timestamp") OVER (PARTITION BY profile_id ORDER BY "timestamp") AS prev
+      FROM posts WHERE readable AND profile_id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY profile_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g),
+w AS (SELECT profile_id, sid, (epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 + 1800 AS length, COUNT(*) AS posts
+      FROM s GROUP BY ALL),
+c AS (SELECT DISTINCT profile_id, sid, category FROM s WHERE category IS NOT NULL)
+SELECT category, COUNT(*) AS sessions,
+  quantile_disc(length, 0.5) AS length_p50, quantile_disc(length, 0.9) AS length_p90,
+  quantile_disc(length, 0.99) AS length_p99, max(length) AS length_max,
+  quantile_disc(posts, 0.5) AS posts_p50, quantile_disc(posts, 0.9) AS posts_p90,
+  quantile_disc(posts, 0.99) AS posts_p99, max(posts) AS posts_max
+FROM c JOIN w USING (profile_id, sid) GROUP BY category"""
+
 STREAM_LATE_EVENT_REPORT_SQL = """
 WITH s AS (SELECT "partition", "offset", "timestamp",
   max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"

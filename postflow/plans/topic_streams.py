@@ -29,8 +29,9 @@ from postflow.plans.topic_metrics import latest_follower_counts
 from postflow.schema import POST_FIELDS, SERVING_COLUMNS, SERVING_ROW
 from postflow.session import run_dir
 from postflow.sources.tables import topic_stream
-from postflow.streaming.jobs import latest_by, run_into_batches, run_until_caught_up
-from postflow.streaming.sinks import archive_raw, read_batches, read_changelog
+from postflow.streaming.jobs import latest_by, run_into_batches, run_into_table, run_until_caught_up
+from postflow.streaming.keyed_table import KeyedTable
+from postflow.streaming.sinks import archive_raw, read_appended, read_batches, read_changelog
 
 ARCHIVED_MESSAGE = T.StructType(
     [
@@ -102,12 +103,12 @@ def legacy_serving_rows(messages: DataFrame) -> DataFrame:
 
 
 def clean_to_serving(messages: DataFrame, path: str, checkpoint: str):
-    """Append the legacy-cleaned stream to the serving table, one partition per batch."""
-    return run_into_batches(legacy_serving_rows(messages), path, checkpoint)
+    """Append the legacy-cleaned stream to the serving table, which has exactly its columns."""
+    return run_into_table(legacy_serving_rows(messages), path, checkpoint)
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, SERVING_ROW).select(*SERVING_COLUMNS)
+    return read_appended(spark, path, SERVING_ROW)
 
 
 def stream_clean_to_serving(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -136,43 +137,40 @@ def stream_clean_unified(spark: SparkSession, base: str, work: str | None = None
 
 # Keyed state -----------------------------------------------------------------------
 
-UPSERT_VALUES = ("category", "title", "follower_count", "profile_id")
-
-
-def merge_latest(batch: DataFrame, batch_id: int, path: str, checkpoint: str) -> None:
-    """Merge one micro-batch into the keyed table at ``path``.
+LATEST_POST = T.StructType(
+    [
+        T.StructField("unique_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("follower_count", T.StringType()),
+        T.StructField("profile_id", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
 
-    The batch's newest message per key is stored as the batch's delta; a key's
-    row is the newest over all deltas, so an older message arriving later never
-    replaces a newer one and a replayed batch overwrites its own delta.
-    """
-    from postflow.streaming.sinks import batch_partition_writer
 
-    winners = latest_by(batch, ["unique_id"], ["timestamp", "partition", "offset"], UPSERT_VALUES)
-    batch_partition_writer(path, checkpoint)(winners, batch_id)
+def keyed_posts(spark: SparkSession, path: str) -> KeyedTable:
+    """The table at ``path`` with each post's newest message."""
+    return KeyedTable(spark, path, LATEST_POST, ["unique_id"], ["timestamp", "partition", "offset"])
 
 
-def read_keyed_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    rows = read_batches(spark, path, schema)
-    merged = latest_by(rows, ["unique_id"], ["timestamp", "partition", "offset"], UPSERT_VALUES)
-    return merged.select(
-        "unique_id", "category", "title", "follower_count", "profile_id", "timestamp", "partition", "offset"
-    )
+def upsert_latest(messages: DataFrame, table: KeyedTable, checkpoint: str):
+    """Merge every micro-batch of the topic into the table: an older message that arrives
+    later never replaces a newer one."""
+    posts = _posts(messages, ("unique_id", "category", "title", "follower_count"), profile=True)
+    posts = posts.filter(F.col("unique_id").isNotNull()).select(*LATEST_POST.names)
+    writer = posts.writeStream.foreachBatch(lambda batch, number: table.merge(batch, number, checkpoint))
+    return run_until_caught_up(writer, checkpoint)
 
 
 def serving_upsert_latest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Keep a table keyed by unique_id with each post's newest message."""
     job = Job(spark, "serving_upsert", work)
-    posts = _posts(topic_stream(spark, base), ("unique_id", "category", "title", "follower_count"), profile=True)
-    posts = posts.filter(F.col("unique_id").isNotNull()).select(
-        "unique_id", "timestamp", "partition", "offset", *UPSERT_VALUES
-    )
-    writer = posts.writeStream.foreachBatch(
-        lambda df, bid: merge_latest(df, bid, job.out, job.checkpoint)
-    )
-    run_until_caught_up(writer, job.checkpoint)
-    schema = latest_by(posts, ["unique_id"], ["timestamp", "partition", "offset"], UPSERT_VALUES).schema
-    return read_keyed_latest(spark, job.out, schema)
+    table = keyed_posts(spark, job.out)
+    upsert_latest(topic_stream(spark, base), table, job.checkpoint)
+    return table.read()
 
 
 def first_per_post(messages: DataFrame) -> DataFrame:
@@ -202,6 +200,36 @@ def profile_popularity_live(spark: SparkSession, base: str, work: str | None = N
     return _stateful(job, live_profile_popularity(topic_stream(spark, base)), ["profile_id"])
 
 
+def recent_popularity(messages: DataFrame, hours: int = 24) -> DataFrame:
+    """Per profile and UTC hour: posts, the latest known follower count and the last time seen.
+
+    The watermark trails the newest message by ``hours``, so the state of an hour is dropped
+    once no trailing window can reach it, and not before. Messages that don't count stay in,
+    with no profile: they move the clock, too.
+    """
+    posts = read_posts(messages.withWatermark("timestamp", f"{hours} hours"), fields=("unique_id", "follower_count"))
+    count = scaled_count("follower_count")
+    known = F.when(count.isNotNull(), F.struct("timestamp", "unique_id", "partition", "offset", count.alias("n")))
+    return posts.groupBy(F.window("timestamp", "1 hour"), "profile_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.max(known).alias("latest"), F.max("timestamp").alias("last_seen")
+    ).select("profile_id", F.col("window.start").alias("hour"), "posts", "latest", "last_seen")
+
+
+def trailing_popularity(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Popularity over the last ``hours`` clock hours, the newest message's included."""
+    newest = hourly.agg(F.max("hour").alias("newest"))
+    recent = hourly.join(F.broadcast(newest), F.col("hour") > F.col("newest") - F.make_dt_interval(hours=F.lit(hours)))
+    return recent.filter(F.col("profile_id").isNotNull()).groupBy("profile_id").agg(
+        F.sum("posts").alias("post_count"), F.max("latest").alias("latest"), F.max("last_seen").alias("last_seen")
+    ).select("profile_id", "post_count", F.col("latest.n").alias("latest_follower_count"), "last_seen")
+
+
+def profile_popularity_windowed(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Per profile: posts, latest follower count and last time seen in the trailing 24 hours."""
+    job = Job(spark, "profile_popularity_windowed", work)
+    return trailing_popularity(_stateful(job, recent_popularity(topic_stream(spark, base)), ["profile_id", "hour"]))
+
+
 # Windows -------------------------------------------------------------------------
 
 
@@ -282,6 +310,28 @@ def stream_trending_tags_sliding(
     return ranked.select("window_start", "tag", "posts", F.col("rank").cast("int"))
 
 
+def rising_tags(hourly: DataFrame, k: int = 5, back: int = 24) -> DataFrame:
+    """The tags of each hour that gained most on the hour ``back`` hours earlier, ties kept.
+
+    ``hourly`` has ``window_start, tag, posts``. Each count also stands, as the earlier one,
+    in the hour it is compared with, so one aggregation brings both together.
+    """
+    later = F.col("window_start") + F.make_dt_interval(hours=F.lit(back))
+    both = hourly.select(F.col("window_start").alias("hour_start"), "tag", "posts", F.lit(0).cast("long").alias("previous_posts"))
+    both = both.unionByName(hourly.select(later.alias("hour_start"), "tag", F.lit(0).cast("long").alias("posts"), F.col("posts").alias("previous_posts")))
+    change = both.groupBy("hour_start", "tag").agg(F.sum("posts").alias("posts"), F.sum("previous_posts").alias("previous_posts"))
+    rising = change.withColumn("rise", F.col("posts") - F.col("previous_posts")).filter("rise > 0")
+    ranked = top_k_with_ties(rising, "rise", k, group_cols=["hour_start"], item_cols=["tag"])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def trending_tags_velocity(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Tags whose hourly posts rose most against the same hour of the day before."""
+    job = Job(spark, "tag_velocity", work)
+    tags = with_tags(_posts(topic_stream(spark, base), ("tag_list",))).select("timestamp", F.explode("tags").alias("tag"))
+    return rising_tags(_stateful(job, _windowed(tags, "tag", "1 hour", None, None), ["window_start", "tag"]))
+
+
 def daily_distinct_posts(messages: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Per UTC day, HyperLogLog++ distinct unique_ids; rsd 0.007 keeps the error
     within 2% at three and a half standard errors."""
@@ -356,3 +406,20 @@ SELECT * FROM r WHERE rank <= 5"""
 STREAM_CATEGORY_SHARE_HOURLY_SQL = f"""WITH c AS ({STREAM_CATEGORY_COUNTS_HOURLY_SQL})
 SELECT window_start, window_end, category, posts, posts / sum(posts) OVER (PARTITION BY window_start) AS share
 FROM c"""
+
+PROFILE_POPULARITY_WINDOWED_SQL = f"""WITH {_P},
+e AS (SELECT floor(epoch_us(max("timestamp")) / 3600000000) AS newest FROM pin_topic),
+w AS (SELECT *, {scaled_count_sql('follower_count')} AS n FROM posts, e
+      WHERE readable AND profile_id IS NOT NULL AND floor(epoch_us("timestamp") / 3600000000) > newest - 24),
+r AS (SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY n IS NULL, "timestamp" DESC, unique_id DESC NULLS LAST,
+        "partition" DESC, "offset" DESC) AS place FROM w)
+SELECT profile_id, COUNT(*) AS post_count, max(n) FILTER (WHERE place = 1) AS latest_follower_count, max("timestamp") AS last_seen
+FROM r GROUP BY profile_id"""
+
+TRENDING_TAGS_VELOCITY_SQL = f"""WITH {_P},
+t AS (SELECT {_HOUR} AS hour_start, unnest({tag_set_sql('tag_list')}) AS tag FROM posts WHERE readable),
+c AS (SELECT hour_start, tag, COUNT(*) AS posts FROM t GROUP BY ALL),
+v AS (SELECT c.hour_start, c.tag, c.posts, coalesce(p.posts, 0) AS previous_posts, c.posts - coalesce(p.posts, 0) AS rise
+      FROM c LEFT JOIN c p ON p.tag = c.tag AND p.hour_start = c.hour_start - INTERVAL 24 HOUR),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY hour_start ORDER BY rise DESC) AS INTEGER) AS rank FROM v WHERE rise > 0)
+SELECT * FROM r WHERE rank <= 5"""

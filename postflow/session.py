@@ -7,6 +7,7 @@ alone may leave the setting out; a temporary folder is then created and set.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -41,6 +42,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/postflow/{job}/{uuid.uuid4().hex}"
 
 
+def home_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over ``source`` shares, below the checkpoint root."""
+    return f"{checkpoint_root(spark)}/postflow/{job}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
@@ -62,6 +68,39 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, hidden ones left out; none if there is no such folder."""
+    fs, folder = _file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, whole."""
+    fs, file = _file_system(spark, path)
+    stream = fs.open(file)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file, which appears whole."""
+    fs, file = _file_system(spark, path)
+    _, part = _file_system(spark, f"{file.getParent()}/_{file.getName()}.{uuid.uuid4().hex}")
+    stream = fs.create(part)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(part, file):
+        raise FileExistsError(path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (such as a superseded iteration round).
 

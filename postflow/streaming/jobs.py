@@ -32,6 +32,15 @@ def run_into_batches(
     return run_until_caught_up(writer, checkpoint)
 
 
+def run_into_table(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Run ``stream`` until caught up, appending it to the Parquet table at ``path``.
+
+    The table has the stream's columns and no others. The sink's log of finished batches
+    keeps a batch that is delivered again from being added twice.
+    """
+    return run_until_caught_up(stream.writeStream.format("parquet").option("path", path), checkpoint)
+
+
 def latest_by(df: DataFrame, keys, order_cols, value_cols, direction: str = "max") -> DataFrame:
     """Per key, the values of the row with the greatest (or least) ``order_cols``.
 

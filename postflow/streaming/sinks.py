@@ -11,8 +11,8 @@
 * ``changelog_writer``: the same for aggregations in update mode; readers take
   each key's row from the latest batch (``read_changelog``), optionally starting
   from a snapshot written by ``compact_changelog``.
-* ``jdbc_batch_writer``: append to a JDBC table, deleting the batch's earlier rows
-  first.
+
+``postflow.streaming.jdbc`` appends to JDBC tables.
 """
 
 from __future__ import annotations
@@ -105,6 +105,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that a stream appended to the table at ``path``; none if it never had any."""
+    from postflow.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 SNAPSHOT_COL = "_upto"
 
 
@@ -156,59 +165,6 @@ def compact_changelog(
     return snapshot
 
 
-def jdbc_batch_writer(url: str, table: str, checkpoint: str, batch_col: str = "sink_batch", **options):
-    """``foreachBatch`` function appending each micro-batch to a JDBC table.
-
-    Rows are stamped with the sink id and batch id; before appending, rows with
-    the same stamp are deleted, so a replayed batch is stored once. A task retried
-    after its commit can still duplicate rows; that case needs a staging table and
-    a keyed merge. The delete runs on the Spark driver over JDBC.
-    """
-    sid = sink_id(checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stamp = f"{sid}-{batch_id:012d}"
-        spark = batch.sparkSession
-        props = spark.sparkContext._jvm.java.util.Properties()
-        for k in ("user", "password"):
-            if k in options:
-                props.setProperty(k, options[k])
-        conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url, props)
-        try:
-            meta = conn.getMetaData()
-            found = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(
-                None, None, table, None
-            ).next()
-            if found:
-                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {batch_col} = ?")
-                stmt.setString(1, stamp)
-                stmt.executeUpdate()
-                stmt.close()
-        finally:
-            conn.close()
-        (
-            batch.withColumn(batch_col, F.lit(stamp))
-            .write.format("jdbc")
-            .mode("append")
-            .option("url", url)
-            .option("dbtable", table)
-            .options(**options)
-            .save()
-        )
-
-    return write
-
-
-def jdbc_sink(df: DataFrame, url: str, table: str, checkpoint: str, **options):
-    """Start appending a stream to a JDBC table, replay-safely (see ``jdbc_batch_writer``)."""
-    return (
-        df.writeStream.outputMode("append")
-        .foreachBatch(jdbc_batch_writer(url, table, checkpoint, **options))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
 def console_sink(df: DataFrame, format: str = "console", query_name: str | None = None):
     """Print (or keep in memory, with ``format='memory'``) each micro-batch in append mode."""
     writer = df.writeStream.outputMode("append").format(format)

@@ -1,7 +1,9 @@
 """Column functions against the cleaning rules' edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from postflow.functions import messages
 from postflow.functions import (
     contains_word,
     iso_weekday,
@@ -17,6 +19,8 @@ from postflow.functions import (
     utc_date,
     utc_hour,
 )
+from postflow.operators.sequences import neighbour
+from postflow.plans import archive_jobs
 
 # (text, legacy rule, scaled rule)
 COUNT_CASES = [
@@ -154,3 +158,31 @@ def test_exactly_one_json_object_and_whole_numbers(spark):
     assert [r[1] for r in got] == [7, None, None, None, None, None, 3, None, None]
     counts = spark.createDataFrame([("12k\n",), ("12k",)], "t string").select(scaled_count("t"), legacy_count("t")).collect()
     assert [tuple(r) for r in counts] == [(None, None), (12000, 12000)]
+
+
+def test_objects_with_repeated_keys_are_read(spark):
+    # Made-up values that repeat keys, which JSON allows.
+    cases = {
+        '{"a":1,"a":2}': (None, '{"a":2}'), '{"a":1,"b":{"c":1,"c":2}}': (None, '{"a":"1","b":"{\\"c\\":1,\\"c\\":2}"}'),
+        '[{"a":1,"a":2}]': ("not_object", None), '{"a":1,"a":2} 3': ("syntax", None), '{"a":1,"a":2': ("syntax", None),
+    }
+    df = spark.createDataFrame([(k.encode(),) for k in cases], "v binary")
+    got = df.select(F.col("v").cast("string"), messages.read_issue("v"), F.to_json(messages.parse_message("v"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == cases
+
+
+def test_schema_inference_merges_nested_types(spark):
+    bodies = ['{"a":[1,2],"b":{"z":1,"y":[true]},"c":5.5,"d":null,"e":1,"f":[null],"BIGINT":{"DOUBLE":1}}', '{"a":[1.5],"b":{"x":"s"},"c":7,"e":"x"}', "[1]"]
+    df = spark.createDataFrame([("\ufeff" + b,) for b in bodies], "body string")
+    assert {r.field_name: r.field_type for r in archive_jobs.infer_record_schema(df).collect()} == {
+        "a": "array<double>", "b": "struct<x:string,y:array<boolean>,z:bigint>", "c": "double", "d": "string", "e": "string",
+        "f": "array<string>", "BIGINT": "struct<DOUBLE:bigint>",
+    }
+
+
+def test_neighbours_cross_chunks(spark):
+    rows = [(k, t, f"{k}{t}") for k, times in {"a": (1, 9, 10, 35), "b": (20,)}.items() for t in times]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    for following, expected in ((False, [None, "a1", "a9", "a10", None]), (True, ["a9", "a10", "a35", None, None])):
+        got = neighbour(df, "k", "t", "v", F.floor(F.col("t") / 10), "near", following)
+        assert [r.near for r in got.orderBy("k", "t").collect()] == expected

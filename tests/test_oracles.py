@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from postflow.plans import api_requests, archive_jobs, profile_history, serving_history, topic_metrics, topic_streams
+from postflow.plans import api_requests, archive_jobs, long_term, profile_history, serving_history, topic_metrics, topic_streams
 
 CHECKED = [
     (topic_metrics, "category_counts_daily"),
@@ -30,6 +30,7 @@ CHECKED = [
     (topic_metrics, "top_tags_per_category"),
     (topic_metrics, "tag_cooccurrence_pairs"),
     (topic_metrics, "profile_sessions"),
+    (topic_metrics, "session_length_distribution"),
     (topic_metrics, "stream_late_event_report"),
     (topic_metrics, "malformed_message_quarantine"),
     (topic_metrics, "category_rolling_week"),
@@ -49,6 +50,11 @@ CHECKED = [
     (api_requests, "rejected_request_report"),
     (api_requests, "request_delivery_audit"),
     (profile_history, "profile_retention_monthly"),
+    (profile_history, "profile_follower_history"),
+    (profile_history, "stream_enrich_profile_history"),
+    (long_term, "longterm_table_query"),
+    (topic_streams, "profile_popularity_windowed"),
+    (topic_streams, "trending_tags_velocity"),
     (api_requests, "api_traffic_by_agent_daily"),
     (api_requests, "duplicate_request_report"),
     (archive_jobs, "archive_size_by_month"),

@@ -4,12 +4,14 @@ import datetime
 import json
 import os
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from postflow.plans import topic_streams
+from postflow.plans import long_term, profile_history, topic_streams
 from postflow.sources.tables import topic_stream
-from postflow.streaming.jobs import run_until_caught_up
+from postflow.streaming import KeyedTable, jdbc
+from postflow.streaming.jobs import run_into_batches
 from postflow.streaming.sinks import batch_partition_writer, read_batches
 
 UTC = datetime.timezone.utc
@@ -98,14 +100,10 @@ def test_upsert_ignores_arrival_order(spark, tmp_path):
         src = str(tmp_path / f"topic{len(results)}")
         _write_files(src, [list(order[0]), list(order[1])])
         work = str(tmp_path / f"work{len(results)}")
-        job = topic_streams.Job(spark, "upsert", work)
-        posts = topic_streams._posts(_stream(spark, src), ("unique_id", "category", "title", "follower_count"), profile=True)
-        posts = posts.select("unique_id", "timestamp", "partition", "offset", *topic_streams.UPSERT_VALUES)
-        writer = posts.writeStream.foreachBatch(lambda df, bid: topic_streams.merge_latest(df, bid, job.out, job.checkpoint))
-        run_until_caught_up(writer, job.checkpoint)
-        run_until_caught_up(writer, job.checkpoint)  # a restart changes nothing
-        table = topic_streams.read_keyed_latest(spark, job.out, topic_streams.latest_by(
-            posts, ["unique_id"], ["timestamp", "partition", "offset"], topic_streams.UPSERT_VALUES).schema)
+        table = topic_streams.keyed_posts(spark, f"{work}/out")
+        topic_streams.upsert_latest(_stream(spark, src), table, f"{work}/checkpoint")
+        topic_streams.upsert_latest(_stream(spark, src), table, f"{work}/checkpoint")  # a restart changes nothing
+        table = table.read()
         results.append({r.unique_id: r.title for r in table.collect()})
     assert results[0] == results[1] == {"p": "new", "q": "high"}
 
@@ -215,3 +213,96 @@ def test_snapshot_reads_prune_older_batches(spark, tmp_path):
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(_batch" in plan
     assert [tuple(r) for r in df.collect()] == [("a", 7)]
+
+
+def test_long_term_table_takes_each_message_once(spark, data_root, tmp_path):
+    base = str(tmp_path / "tables")
+    first = [_message(f"u{i}", i, 0, i) for i in range(4)]
+    second = [_message("u9", 9, 1, 1), dict(_message("x", 1, 1, 2), value=b"{")]  # made up: a cut-off value
+    _write_files(f"{base}/pin_topic.parquet", [first])
+    sql = "SELECT count(*) AS n, count(category) AS posts FROM {table}"
+
+    def counts():
+        return tuple(long_term.longterm_table_query(spark, base, "kept_posts", sql).first())
+
+    assert counts() == counts() == (4, 4)
+    _write_files(f"{base}/pin_topic.parquet", [first, second])
+    assert counts() == counts() == (6, 5)
+    assert spark.table("kept_posts").columns == list(long_term.LONG_TERM_COLUMNS)
+    spark.sql("DROP TABLE kept_posts")
+    assert counts() == (6, 5)  # found again by its files
+
+    _write_files(str(tmp_path / "empty" / "pin_topic.parquet"), [[]])
+    assert long_term.longterm_table_query(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_serving_table_has_its_own_columns_only(spark, tmp_path):
+    src, out = str(tmp_path / "topic"), str(tmp_path / "serving")
+    _write_files(src, [[_message("u", 1, 0, 1)]])
+    topic_streams.clean_to_serving(_stream(spark, src), out, str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(out).columns == list(topic_streams.SERVING_COLUMNS)
+
+
+def test_trailing_popularity_ignores_order_and_drops_old_state(spark, tmp_path):
+    day = 24 * 60
+    old = [_message("a", 0, 0, 1, profile=p) for p in range(40)]
+    recent = [_message("b", 3 * day, 0, 2, extra={"follower_count": "?"}), _message("c", 3 * day + 61, 0, 3, profile=2)]
+    late = [_message("d", 2 * day + 120, 0, 4), _message("e", 2 * day + 119, 0, 5)]  # one just inside, one just outside
+    clock = [dict(_message("f", 3 * day + 65, 0, 6), value=None)]
+    answers = []
+    for n, order in enumerate(([old, recent, late, clock, late[:0]], [late, clock, recent, old, []])):
+        _write_files(str(tmp_path / f"topic{n}"), order)
+        hourly = topic_streams.recent_popularity(_stream(spark, str(tmp_path / f"topic{n}")))
+        job = topic_streams.Job(spark, "recent", str(tmp_path / f"work{n}"))
+        state = topic_streams._stateful(job, hourly, ["profile_id", "hour"])
+        answers.append(sorted((r.profile_id, r.post_count, r.latest_follower_count) for r in topic_streams.trailing_popularity(state).collect()))
+        if n == 0:
+            query = run_into_batches(hourly, job.out, job.checkpoint, output_mode="update")
+            _write_files(str(tmp_path / f"topic{n}"), [*order, [_message("g", 3 * day + 70, 0, 7, profile=3)]])
+            query = run_into_batches(hourly, job.out, job.checkpoint, output_mode="update")
+            assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] < 10  # the 40 old profiles are gone
+    assert answers[0] == answers[1] == [(1, 2, 4000), (2, 1, 3000)]
+
+
+def test_enriched_posts_survive_a_restart(spark, tmp_path):
+    at = datetime.datetime(2026, 1, 1, tzinfo=UTC)
+    body = lambda u, n, profile=1: "\ufeff" + json.dumps({"unique_id": u, "follower_count": n, "profile_id": profile})
+    objects = [("k1", at, body("a", "10")), ("k2", at, body("a", "1.5k")), ("k3", at, body("b", "?")), ("k4", at, "\ufeff[1]"), ("k5", at, body(7, "5", 2))]
+    archive = spark.createDataFrame(objects, "object_key string, last_modified timestamp, body string")
+    src = str(tmp_path / "topic")
+    first = [_message("x", 1, 0, 2), _message("y", 2, 0, 3, profile=3)]
+    second = [_message("z", 3, 0, 4, profile=2), _message("n", 3, 0, 5, profile="no")]
+    for files in ([first], [first, second], [first, second]):
+        _write_files(src, files)
+        rows = profile_history.enrich_stream(_stream(spark, src), archive, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.offset, r.archived_posts, r.archived_followers, r.follower_change) for r in rows.collect()) == [
+        (2, 2, 1500, 500), (3, 0, None, None), (4, 0, 5, 3995),
+    ]
+
+
+def test_keyed_table_holds_one_row_for_each_key(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    table = KeyedTable(spark, path, spark.createDataFrame([], "k string, at long, v string").schema, ["k"], ["at"], buckets=4)
+    batches = [[("a", 5, "new"), ("b", 1, "old"), ("a", 4, "older")], [("a", 2, "late"), ("b", 3, "new")], [("c", 1, "only")]]
+    for n in (0, 1, 1, 2):  # the second batch is delivered twice
+        table.merge(spark.createDataFrame(batches[n], "k string, at long, v string"), n, "first")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 5, "new"), ("b", 3, "new"), ("c", 1, "only")]
+    again = KeyedTable(spark, path, table.schema, ["k"], ["at"], buckets=4)
+    again.merge(spark.createDataFrame([("c", 9, "next")], "k string, at long, v string"), 0, "second")  # a new checkpoint
+    assert sorted(map(tuple, again.read().collect())) == [("a", 5, "new"), ("b", 3, "new"), ("c", 9, "next")]
+
+
+def test_jdbc_statements_move_each_row_once():
+    # DuckDB stands in for the target's SQL; no database server is involved.
+    con = duckdb.connect()
+    con.execute('CREATE SCHEMA "my db"; CREATE TABLE "my db".posts (id INT, "odd ""name" TEXT, added INT DEFAULT 7)')
+    target = '"my db".posts'
+    staging, ledger = jdbc.beside(target, "_stage"), jdbc.beside(target, "_batches")
+    assert (staging, jdbc.beside('"my db"."Posts"', "_x")) == ('"my db".posts_stage', '"my db"."Posts_x"')
+    con.execute(f"""CREATE TABLE {staging} AS SELECT * FROM (VALUES (1, 'a', 0), (2, 'b', 1), (2, 'b', 1), (2, 'b', 2)) v(id, "odd ""name", _row)""")
+    con.execute(f"CREATE TABLE {ledger} (sink TEXT, batch BIGINT)")
+    for _ in range(2):
+        if not con.execute(jdbc.known_sql(ledger), ["s", 3]).fetchone()[0]:
+            con.execute(jdbc.move_sql(target, staging, ["id", 'odd "name']))
+            con.execute(jdbc.note_sql(ledger), ["s", 3])
+    assert con.execute(f"SELECT * FROM {target} ORDER BY id").fetchall() == [(1, "a", 7), (2, "b", 7), (2, "b", 7)]
