@@ -147,6 +147,43 @@ def test_line_dedup_links_changed_lines(spark):
     assert all(r.doc_id % 2 for r in emptied) and len(emptied) >= 54  # lines that share no key are missed
 
 
+def changed(rng, line, share):
+    """The line with this share of its words replaced, left out or put in."""
+    words = line.split()
+    for place in rng.sample(range(len(words)), round(share * len(words))):
+        words[place] = rng.choice([f"n{rng.random()}"] * 4 + ["", f"{words[place]} n{rng.random()}"])
+    return " ".join(words)
+
+
+def similarity(a, b):
+    """Share of words that the fewest edits leave unchanged."""
+    a, b = a.split(), b.split()
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return 1 - row[-1] / max(len(a), len(b))
+
+
+def test_line_dedup_removes_similar_lines_only(spark):
+    rng, pairs = random.Random(8), []
+    for n in range(1200):
+        line = sentence(rng, rng.choice([5, 10, 20, 40]), 3000)
+        pairs.append((line, changed(rng, line, rng.choice([0.1, 0.2, 0.3]))))
+    rows = [(2 * n + k, text) for n, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    gone = {r.doc_id // 2 for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()}
+    alike = {n for n, (a, b) in enumerate(pairs) if similarity(a, b) >= 0.8 - 1e-9 and len(b.split()) >= 5}
+    assert gone <= alike and len(gone) >= 0.9 * len(alike) and 400 < len(alike) < 1100
+
+
+def test_line_dedup_of_texts_with_many_lines(spark):
+    rng = random.Random(6)
+    text = "\n".join(sentence(rng, 6, 10**6) for _ in range(50000))
+    rows = dedup_lines(spark.createDataFrame([(1, text, "a"), (2, text, "b")], "doc_id long, text string, dropped string")).orderBy("doc_id").collect()
+    assert [(r.text, r.dropped) for r in rows] == [(text, "a"), ("", "b")]
+
+
 def test_line_dedup_finds_long_lines_with_words_put_in(spark):
     rng = random.Random(3)
     long = sentence(rng, 256).split()
