@@ -41,7 +41,8 @@ _DIGIT, _CAPITAL, _STOP = byte_set(b"0123456789"), byte_set(bytes(range(65, 91))
 _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 #: Items with fewer words cannot be told from ordinary text.
 MIN_WORDS = 5
-_BITS = 26
+#: Bits of a bitmap, as a power of two, and the longs in one of its blocks.
+_BITS, _BLOCK = 26, 4096
 
 
 class _Tokens(NamedTuple):
@@ -87,15 +88,23 @@ def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(small)], names=["word", "small"])
 
 
+def _packed(table: pa.Table) -> pa.Table:
+    """One block of a bitmap as bytes, from the rows that have bits."""
+    bits = np.zeros(_BLOCK, np.int64)
+    bits[table["place"].to_numpy() % _BLOCK] = table["bits"].to_numpy()
+    return pa.table({"block": table["place"].to_numpy()[:1] // _BLOCK, "bits": [bits.tobytes()]})
+
+
 def _bitmap(frame: DataFrame, column: str) -> np.ndarray:
-    """A bit for the low end of each hash in `column`."""
+    """A bit for the low end of each hash in `column`; the driver gets at most 256 blocks of bytes."""
     bit = F.col(column).bitwiseAND((1 << _BITS) - 1)
     places = frame.groupBy(F.shiftright(bit, 6).alias("place")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")
-    ).collect()
+    )
+    blocks = places.groupBy(F.expr(f"place div {_BLOCK}")).applyInArrow(_packed, "block long, bits binary")
     bitmap = np.zeros(1 << (_BITS - 6), np.int64)
-    for place, bits in places:
-        bitmap[place] = bits
+    for block, bits in blocks.toLocalIterator():
+        bitmap[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(bits, np.int64)
     return bitmap.view(np.uint64)
 
 
