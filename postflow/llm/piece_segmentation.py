@@ -28,6 +28,9 @@ LONG = 256
 ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<start:int,end:int,ids:array<int>>>>>>"
 _SPACE = "▁".encode()
 
+#: Bytes of text searched at once, which bounds the memory of the piece lattice.
+SLICE = 1 << 18
+
 
 @dataclass
 class Pieces:
@@ -244,7 +247,7 @@ def encode(text: Column | str, pieces, n: int = 4) -> Column:
         flat, sizes, totals, others = [np.zeros(0, np.int32)], [np.zeros(1, np.int32)], [np.zeros(0)], []
         empty, space = (pa.scalar(x, pa.large_binary()) for x in (b"", b" "))
         column = pc.binary_join_element_wise(empty, pc.fill_null(column.cast(pa.large_binary()), empty), space)
-        for texts in text_slices(column):
+        for texts in text_slices(column, SLICE):
             starts = _word_starts(texts)
             ends = np.append(starts[1:], len(texts.data))
             codes = Segmenter._codes(RollingHash(texts.data.astype(np.uint64) + np.uint64(1)), starts, ends)
