@@ -29,7 +29,7 @@ ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:d
 _SPACE = "▁".encode()
 
 #: Bytes of text searched at once, which bounds the memory of the piece lattice.
-SLICE = 1 << 18
+SLICE = 1 << 16
 
 
 @dataclass
@@ -232,6 +232,40 @@ def _alternatives(segmenter: Segmenter, words: list[tuple[bytes, int, int]], sco
     ]
 
 
+_ALTERNATIVES = pa.list_(pa.struct([
+    ("score", pa.float64()),
+    ("changes", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))]))),
+]))
+
+
+def _encoded(column: pa.Array, segmenter: Segmenter, n: int) -> pa.Array:
+    """The column's texts as `encode` returns them."""
+    empty, space = (pa.scalar(x, pa.large_binary()) for x in (b"", b" "))
+    column = pc.binary_join_element_wise(empty, pc.fill_null(column.cast(pa.large_binary()), empty), space)
+    # Each slice becomes an Arrow array at once; Python objects for all rows would take far more.
+    slices = [_encoded_slice(texts, segmenter, n) for texts in text_slices(column, SLICE)]
+    return pa.concat_arrays(slices) if slices else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("alternatives", _ALTERNATIVES)]))
+
+
+def _encoded_slice(texts: Texts, segmenter: Segmenter, n: int) -> pa.Array:
+    starts = _word_starts(texts)
+    ends = np.append(starts[1:], len(texts.data))
+    codes = Segmenter._codes(RollingHash(texts.data.astype(np.uint64) + np.uint64(1)), starts, ends)
+    _, example, word = np.unique(codes, return_index=True, return_inverse=True)
+    score, loss, ids, bounds = segmenter.viterbi(texts.data, starts[example], ends[example])
+    length = np.diff(bounds)[word]
+    first = np.searchsorted(starts, texts.offsets)
+    before, sums = np.concatenate([[0], np.cumsum(length)]), np.concatenate([[0.0], np.cumsum(score[word])])
+    total = sums[first[1:]] - sums[first[:-1]]
+    raw, losses, others = texts.data.tobytes(), loss[word], []
+    for d, (a, b) in enumerate(zip(first[:-1], first[1:])):
+        near = a + (np.argpartition(losses[a:b], n - 2)[: n - 1] if b - a > n - 1 else np.arange(b - a))
+        chosen = [(raw[starts[w] : ends[w]], int(before[w] - before[a]), int(before[w + 1] - before[a])) for w in near.tolist()]
+        others.append(_alternatives(segmenter, chosen, float(total[d]), n) if n > 1 else [])
+    lists = pa.ListArray.from_arrays(pa.array(before[first].astype(np.int32)), pa.array(ids[_spread(bounds[:-1][word], length)].astype(np.int32)))
+    return pa.StructArray.from_arrays([lists, pa.array(total), pa.array(others, _ALTERNATIVES)], names=["ids", "score", "alternatives"])
+
+
 def encode(text: Column | str, pieces, n: int = 4) -> Column:
     """The text as piece ids, with its `n` best segmentations.
 
@@ -241,35 +275,7 @@ def encode(text: Column | str, pieces, n: int = 4) -> Column:
     A null text counts as empty; an empty text is the one space that starts every text.
     """
 
-    @F.arrow_udf(ENCODING)
-    def run(column: pa.Array) -> pa.Array:
-        segmenter = pieces.value.segmenter
-        flat, sizes, totals, others = [np.zeros(0, np.int32)], [np.zeros(1, np.int32)], [np.zeros(0)], []
-        empty, space = (pa.scalar(x, pa.large_binary()) for x in (b"", b" "))
-        column = pc.binary_join_element_wise(empty, pc.fill_null(column.cast(pa.large_binary()), empty), space)
-        for texts in text_slices(column, SLICE):
-            starts = _word_starts(texts)
-            ends = np.append(starts[1:], len(texts.data))
-            codes = Segmenter._codes(RollingHash(texts.data.astype(np.uint64) + np.uint64(1)), starts, ends)
-            _, example, word = np.unique(codes, return_index=True, return_inverse=True)
-            score, loss, ids, bounds = segmenter.viterbi(texts.data, starts[example], ends[example])
-            length = np.diff(bounds)[word]
-            flat.append(ids[_spread(bounds[:-1][word], length)])
-            first = np.searchsorted(starts, texts.offsets)
-            before, sums = np.concatenate([[0], np.cumsum(length)]), np.concatenate([[0.0], np.cumsum(score[word])])
-            sizes.append((before[first[1:]] - before[first[:-1]]).astype(np.int32))
-            total = sums[first[1:]] - sums[first[:-1]]
-            totals.append(total)
-            raw, losses = texts.data.tobytes(), loss[word]
-            for d, (a, b) in enumerate(zip(first[:-1], first[1:])):
-                near = a + (np.argpartition(losses[a:b], n - 2)[: n - 1] if b - a > n - 1 else np.arange(b - a))
-                chosen = [(raw[starts[w] : ends[w]], int(before[w] - before[a]), int(before[w + 1] - before[a])) for w in near.tolist()]
-                others.append(_alternatives(segmenter, chosen, float(total[d]), n) if n > 1 else [])
-        kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes), dtype=np.int32)), pa.array(np.concatenate(flat)))
-        return pa.StructArray.from_arrays([lists, pa.array(np.concatenate(totals)), pa.array(others, kind)], names=["ids", "score", "alternatives"])
-
-    return run(text)
+    return F.arrow_udf(lambda column: _encoded(column, pieces.value.segmenter, n), ENCODING)(text)
 
 
 def decode(ids: Column | str, pieces) -> Column:
