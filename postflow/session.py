@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Makes Spark delete a query's shuffle files once the query has ended.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -117,8 +119,10 @@ class RunTables:
 
     ``cut`` materialises a DataFrame as a table and reads it back: a fresh scan
     carries no plan history, so long iterations neither grow their plans nor
-    recompute earlier rounds, and a lost executor costs no finished table. ``drop``
-    deletes tables of this run that no longer feed anything.
+    recompute earlier rounds, and a lost executor costs no finished table. The shuffle
+    files behind a table go as soon as it is written; otherwise they would stay on the
+    executors' disks until the driver happens to collect garbage. ``drop`` deletes
+    tables of this run that no longer feed anything.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -129,7 +133,15 @@ class RunTables:
     def cut(self, df: DataFrame) -> tuple[DataFrame, str]:
         self.count += 1
         path = f"{self.root}/{self.count:05d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP_CONF, None)
+        self.spark.conf.set(CLEANUP_CONF, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(CLEANUP_CONF)
+            else:
+                self.spark.conf.set(CLEANUP_CONF, before)
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def drop(self, *paths: str | None) -> None:
