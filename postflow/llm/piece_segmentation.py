@@ -28,8 +28,10 @@ LONG = 256
 ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<start:int,end:int,ids:array<int>>>>>>"
 _SPACE = "▁".encode()
 
-#: Bytes of text searched at once, which bounds the memory of the piece lattice.
-SLICE = 1 << 16
+#: Texts are handled in slices of about this many bytes. Each distinct word of a slice is searched once,
+SLICE = 1 << 19
+#: and so many bytes of words at a time, which bounds the memory of the piece lattice.
+LATTICE = 1 << 15
 
 
 @dataclass
@@ -151,12 +153,15 @@ class Segmenter:
             best.append((score, tuple(ids[::-1])))
         return best
 
-    def viterbi(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        """Best score, loss of the second-best, and best ids (flat, with bounds) of words."""
+    def viterbi(self, data: np.ndarray, hashes: RollingHash, starts: np.ndarray, ends: np.ndarray):
+        """Best score, loss of the second-best, and best ids (flat, with bounds) of words.
+
+        `hashes` are those of `data`. The search takes a step for each length up to the
+        longest word's, so words of similar length should go together.
+        """
         sizes = ends - starts
         base = np.concatenate([[0], np.cumsum(sizes + 1)])
         total = int(base[-1])
-        hashes = RollingHash(data.astype(np.uint64) + np.uint64(1))
         place = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
         left = np.repeat(ends, sizes) - place
         node = np.repeat(base[:-1] - starts, sizes) + place
@@ -173,8 +178,8 @@ class Segmenter:
         first, last, piece = map(np.concatenate, (first, last, piece))
         # Edges by how far their end is into its word, then by length: no node twice in a step.
         depth = last - np.repeat(base[:-1], sizes + 1)[last]
-        step = depth * (len(data) + 1) + (last - first)
-        order = np.argsort(step, kind="stable")
+        step = depth * (max(self.lengths) + 1) + (last - first)
+        order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")  # 16 bits sort fastest
         first, last, piece, step = first[order], last[order], piece[order], step[order]
         cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
         best, second = np.full(total, -np.inf), np.full(total, -np.inf)
@@ -250,9 +255,14 @@ def _encoded(column: pa.Array, segmenter: Segmenter, n: int) -> pa.Array:
 def _encoded_slice(texts: Texts, segmenter: Segmenter, n: int) -> pa.Array:
     starts = _word_starts(texts)
     ends = np.append(starts[1:], len(texts.data))
-    codes = Segmenter._codes(RollingHash(texts.data.astype(np.uint64) + np.uint64(1)), starts, ends)
-    _, example, word = np.unique(codes, return_index=True, return_inverse=True)
-    score, loss, ids, bounds = segmenter.viterbi(texts.data, starts[example], ends[example])
+    hashes = RollingHash(texts.data.astype(np.uint64) + np.uint64(1))
+    _, example, word = np.unique(Segmenter._codes(hashes, starts, ends), return_index=True, return_inverse=True)
+    order = np.argsort(ends[example] - starts[example], kind="stable")
+    word, example = np.argsort(order)[word], example[order]
+    part = np.cumsum(ends[example] - starts[example]) // LATTICE
+    found = [segmenter.viterbi(texts.data, hashes, starts[e], ends[e]) for e in np.split(example, np.flatnonzero(np.diff(part)) + 1)]
+    score, loss, ids = (np.concatenate(x) for x in list(zip(*found))[:3])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f[3]) for f in found]))])
     length = np.diff(bounds)[word]
     first = np.searchsorted(starts, texts.offsets)
     before, sums = np.concatenate([[0], np.cumsum(length)]), np.concatenate([[0.0], np.cumsum(score[word])])
