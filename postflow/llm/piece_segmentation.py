@@ -25,7 +25,7 @@ from postflow.llm.text_runs import RollingHash, Texts, mix, text_slices
 
 #: In words of more bytes than this, an A* search could meet too many equal paths.
 LONG = 256
-ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<start:int,end:int,ids:array<int>>>>>>"
+ENCODING = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<start:int,end:int,ids:array<int>>>>>,restored:boolean>"
 _SPACE = "▁".encode()
 
 #: Texts are handled in slices of about this many bytes. Each distinct word of a slice is searched once,
@@ -243,13 +243,26 @@ _ALTERNATIVES = pa.list_(pa.struct([
 ]))
 
 
+def _spelled(ids: pa.ListArray, pieces: Pieces) -> list[bytes]:
+    """The texts that lists of ids spell, without the space that starts every text."""
+    texts = pieces.texts
+    sizes = np.array([len(t) for t in texts])
+    starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
+    flat, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    flat, offsets = flat[offsets[0] : offsets[-1]], offsets - offsets[0]
+    out = data[_spread(starts[flat], sizes[flat])].tobytes()
+    ends = np.concatenate([[0], np.cumsum(sizes[flat])])[offsets]
+    return [out[a:b][1:] for a, b in zip(ends[:-1], ends[1:])]
+
+
 def _encoded(column: pa.Array, segmenter: Segmenter, n: int) -> pa.Array:
     """The column's texts as `encode` returns them."""
     empty, space = (pa.scalar(x, pa.large_binary()) for x in (b"", b" "))
     column = pc.binary_join_element_wise(empty, pc.fill_null(column.cast(pa.large_binary()), empty), space)
     # Each slice becomes an Arrow array at once; Python objects for all rows would take far more.
     slices = [_encoded_slice(texts, segmenter, n) for texts in text_slices(column, SLICE)]
-    return pa.concat_arrays(slices) if slices else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("alternatives", _ALTERNATIVES)]))
+    fields = [("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("alternatives", _ALTERNATIVES), ("restored", pa.bool_())]
+    return pa.concat_arrays(slices) if slices else pa.array([], pa.struct(fields))
 
 
 def _encoded_slice(texts: Texts, segmenter: Segmenter, n: int) -> pa.Array:
@@ -273,7 +286,9 @@ def _encoded_slice(texts: Texts, segmenter: Segmenter, n: int) -> pa.Array:
         chosen = [(raw[starts[w] : ends[w]], int(before[w] - before[a]), int(before[w + 1] - before[a])) for w in near.tolist()]
         others.append(_alternatives(segmenter, chosen, float(total[d]), n) if n > 1 else [])
     lists = pa.ListArray.from_arrays(pa.array(before[first].astype(np.int32)), pa.array(ids[_spread(bounds[:-1][word], length)].astype(np.int32)))
-    return pa.StructArray.from_arrays([lists, pa.array(total), pa.array(others, _ALTERNATIVES)], names=["ids", "score", "alternatives"])
+    restored = [back == raw[a + 1 : b] for back, a, b in zip(_spelled(lists, segmenter.pieces), texts.offsets[:-1], texts.offsets[1:])]
+    columns = {"ids": lists, "score": pa.array(total), "alternatives": pa.array(others, _ALTERNATIVES), "restored": pa.array(restored, pa.bool_())}
+    return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
 
 def encode(text: Column | str, pieces, n: int = 4) -> Column:
@@ -282,6 +297,7 @@ def encode(text: Column | str, pieces, n: int = 4) -> Column:
     `pieces` is a broadcast of `Pieces`. The result has `ids` and `score` of the best
     segmentation and up to n - 1 `alternatives` in falling order of score, each given by
     its `changes`: the ids from `start` to `end` (exclusive) of the best one are replaced.
+    `restored` says that decoding the ids gave the text again, which is tried for every text.
     A null text counts as empty; an empty text is the one space that starts every text.
     """
 
@@ -291,15 +307,4 @@ def encode(text: Column | str, pieces, n: int = 4) -> Column:
 def decode(ids: Column | str, pieces) -> Column:
     """The text that these ids spell; `decode(encode(text).ids)` is the text itself."""
 
-    @F.arrow_udf("string")
-    def run(column: pa.Array) -> pa.Array:
-        texts = pieces.value.texts
-        sizes = np.array([len(t) for t in texts])
-        starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
-        flat, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        flat, offsets = flat[offsets[0] : offsets[-1]], offsets - offsets[0]
-        out = data[_spread(starts[flat], sizes[flat])].tobytes()
-        ends = np.concatenate([[0], np.cumsum(sizes[flat])])[offsets]
-        return pa.array([out[a:b][1:] for a, b in zip(ends[:-1], ends[1:])], pa.binary()).cast(pa.string())
-
-    return run(ids)
+    return F.arrow_udf(lambda column: pa.array(_spelled(column, pieces.value), pa.binary()).cast(pa.string()), "string")(ids)

@@ -16,7 +16,7 @@ from postflow.llm.decontamination import contaminated_documents
 from postflow.llm.language_id import identify_languages, train_text_model
 from postflow.llm.licenses import find_licenses
 from postflow.llm.line_dedup import dedup_lines
-from postflow.llm.piece_segmentation import decode, encode, load_pieces
+from postflow.llm.piece_segmentation import encode, load_pieces
 from postflow.llm.quality_rules import clean_by_rules
 from postflow.llm.simhash_dedup import near_duplicate_groups
 from postflow.llm.substring_dedup import remove_repeated_passages
@@ -65,9 +65,7 @@ def encoded_documents(spark: SparkSession, base: str, tokenizers: str | None = N
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     pieces = spark.sparkContext.broadcast(load_pieces(f"{folder}/piece_bpe_32k.model"))
-    docs = table(spark, base, "documents").select("doc_id", "text", encode("text", pieces).alias("best"))
-    restored = decode("best.ids", pieces) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "best.*", restored.alias("restored"))
+    return table(spark, base, "documents").select("doc_id", encode("text", pieces).alias("best")).select("doc_id", "best.*")
 
 
 def unrepeated_passages(spark: SparkSession, base: str) -> DataFrame:
