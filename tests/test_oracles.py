@@ -6,7 +6,18 @@ import decimal
 import duckdb
 import pytest
 
-from postflow.plans import api_requests, archive_jobs, long_term, profile_history, serving_history, topic_metrics, topic_streams
+from postflow.plans import (
+    api_requests,
+    archive_jobs,
+    erasure,
+    long_term,
+    post_master,
+    profile_history,
+    profile_trends,
+    serving_history,
+    topic_metrics,
+    topic_streams,
+)
 
 CHECKED = [
     (topic_metrics, "category_counts_daily"),
@@ -53,6 +64,10 @@ CHECKED = [
     (profile_history, "profile_follower_history"),
     (profile_history, "stream_enrich_profile_history"),
     (long_term, "longterm_table_query"),
+    (post_master, "post_master_table"),
+    (erasure, "profile_erasure"),
+    (profile_trends, "category_migration_monthly"),
+    (profile_trends, "stream_follower_milestones"),
     (topic_streams, "profile_popularity_windowed"),
     (topic_streams, "trending_tags_velocity"),
     (api_requests, "api_traffic_by_agent_daily"),
