@@ -119,10 +119,10 @@ class RunTables:
 
     ``cut`` materialises a DataFrame as a table and reads it back: a fresh scan
     carries no plan history, so long iterations neither grow their plans nor
-    recompute earlier rounds, and a lost executor costs no finished table. The shuffle
-    files behind a table go as soon as it is written; otherwise they would stay on the
-    executors' disks until the driver happens to collect garbage. ``drop`` deletes
-    tables of this run that no longer feed anything.
+    recompute earlier rounds, and a lost executor costs no finished table. Spark is
+    told to delete the shuffle files behind a table once it is written, not only when the
+    driver happens to collect garbage. ``drop`` deletes tables of this run that no
+    longer feed anything.
     """
 
     def __init__(self, spark: SparkSession, job: str):
