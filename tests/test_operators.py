@@ -203,6 +203,16 @@ def test_cosine_top_k_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_cosine_top_k_stores_each_vector_once(spark, capsys):
+    # 60 rows of three directions: each has more equal partners in every block than are kept.
+    rows = [(p, f"t{p % 3}", 1.0 + p % 4) for p in range(60)]
+    best = cosine_top_k(spark.createDataFrame(rows, "id long, term string, value double"), k=2, block_rows=12)
+    best.explain()
+    assert "Generate" not in capsys.readouterr().out  # no copies of the vectors for other blocks
+    expected = {(p, n + 1, q) for p in range(60) for n, q in enumerate([q for q in range(p % 3, 60, 3) if q != p][:2])}
+    assert {(r.id, r["rank"], r.other) for r in best.collect()} == expected
+
+
 def test_operators_accept_empty_input(spark):
     edges = spark.createDataFrame([], "src string, dst string, weight double")
     assert pagerank(edges).count() == 0
