@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from postflow.session import RunTables
 
+#: PageRank broadcasts the ranks of at most so many nodes, which takes a few MB.
+HUBS = 100_000
+
 
 def pagerank(
     edges: DataFrame,
@@ -37,57 +40,87 @@ def pagerank(
     2003). Those are the slowest-decaying errors when the graph is bipartite or
     has several components, as a profile-tag graph does; other errors keep
     shrinking, so the iteration converges either way, only faster.
+
+    The edges are laid out once and don't move again. Those of the hubs, the ``HUBS``
+    nodes with the most out-edges, lie with the nodes they lead to, and the hubs' ranks
+    are broadcast; all others lie with the node they leave, which its rank is sent to.
+    So a step moves about one row a node, and no hub's edges gather in one task.
     """
-    rounds = RunTables(edges.sparkSession, "graph_rounds")
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    # Not repartitioned by node: a tag linked to most profiles would land in one
-    # task. Each step's join leaves hot nodes to adaptive skew-join splitting.
-    moves, _ = rounds.cut(
-        edges.join(out_weight, "src").select(
-            "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
-        )
-    )
-    nodes = moves.select(F.col("src").alias("node")).distinct()
+    spark = edges.sparkSession
+    rounds = RunTables(spark, "graph_rounds")
+    edges, edges_path = rounds.cut(edges.select("src", "dst", "weight"))
+    nodes = edges.filter("src IS NOT NULL").groupBy("src").agg(F.sum("weight").alias("_out"), F.count("*").alias("_edges"))
+    nodes, nodes_path = rounds.cut(nodes)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.select(F.col("src").alias("node"), F.lit(None).cast("double").alias("rank"))
+    hubs, hubs_path = rounds.cut(nodes.orderBy(F.desc("_edges"), "src").limit(HUBS).select("src", "_out"))
+    is_hub = F.broadcast(hubs.select(F.col("src").alias("dst"), F.lit(True).alias("_hub")))
+    move = ["src", "dst", (F.col("weight") / F.col("_out")).alias("p"), F.coalesce("_hub", F.lit(False)).alias("hub")]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def laid_out(moves: DataFrame, by: str) -> DataFrame:
+        laid = moves.join(is_hub, "dst", "left").select(*move).repartition(partitions, by).sortWithinPartitions(by).persist()
+        laid.count()  # Spark knows how the rows lie only once they are stored
+        return laid
+
+    from_hubs = laid_out(edges.join(F.broadcast(hubs), "src"), "dst")
+    others = None
+    if n > HUBS:
+        rest = edges.join(F.broadcast(hubs.select("src")), "src", "left_anti")
+        others = laid_out(rest.join(nodes.select("src", "_out"), "src"), "src")
     base = (1.0 - damping) / n
-    ranks, ranks_path = rounds.cut(nodes.withColumn("rank", F.lit(1.0 / n)))
 
-    def step(r: DataFrame) -> DataFrame:
+    def step(ranks: DataFrame) -> DataFrame:
+        """The next ranks of `ranks` (node, hub, rank)."""
+        known = ranks.select(F.col("node").alias("src"), "rank", F.col("hub").alias("_of_hub"))
+        given = from_hubs.join(F.broadcast(known.filter("_of_hub")), "src")
+        if others is not None:
+            given = given.union(others.join(known.filter("NOT _of_hub"), "src"))
         return (
-            moves.join(r.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
+            given.groupBy(F.col("dst").alias("node"), "hub")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            .select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
+            .select("node", "hub", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
         )
 
+    first = nodes.join(F.broadcast(hubs.select("src", F.lit(True).alias("_hub"))), "src", "left")
+    ranks, ranks_path = rounds.cut(
+        first.select(F.col("src").alias("node"), F.coalesce("_hub", F.lit(False)).alias("hub"), F.lit(1.0 / n).alias("rank"))
+    )
     d2 = damping * damping
-    while True:
-        for _ in range(max(check_every - 2, 0)):
-            ranks = step(ranks)
-        earlier, earlier_path = rounds.cut(ranks)
-        rounds.drop(ranks_path)
-        last = step(earlier)
-        latest = step(last)
-        # One job yields the newest iterate, its change and the extrapolated ranks.
-        extrapolated = (F.col("rank") - F.lit(d2) * F.col("_old")) / F.lit(1.0 - d2)
-        round_, ranks_path = rounds.cut(
-            latest.join(last.withColumnRenamed("rank", "_prev"), "node")
-            .join(earlier.withColumnRenamed("rank", "_old"), "node")
-            .select(
-                "node",
-                "rank",
-                (extrapolated if extrapolate else F.col("rank")).alias("_next"),
-                F.abs(F.col("rank") - F.col("_prev")).alias("_change"),
+    try:
+        while True:
+            for left in reversed(range(max(check_every - 2, 0))):
+                ranks = step(ranks)
+                # With others than hubs, a step reads the ranks twice; without, steps can be chained.
+                if others is not None or left == 0:
+                    ranks, path = rounds.cut(ranks)
+                    rounds.drop(ranks_path)
+                    ranks_path = path
+            last, last_path = rounds.cut(step(ranks))
+            # One job yields the newest iterate, its change and the extrapolated ranks.
+            extrapolated = (F.col("rank") - F.lit(d2) * F.col("_old")) / F.lit(1.0 - d2)
+            round_, round_path = rounds.cut(
+                step(last).join(last.select("node", F.col("rank").alias("_prev")), "node")
+                .join(ranks.select("node", F.col("rank").alias("_old")), "node")
+                .select(
+                    "node",
+                    "hub",
+                    "rank",
+                    (extrapolated if extrapolate else F.col("rank")).alias("_next"),
+                    F.abs(F.col("rank") - F.col("_prev")).alias("_change"),
+                )
             )
-        )
-        rounds.drop(earlier_path)
-        change = round_.select(F.sum("_change")).first()[0]
-        if change is None or change < tol:
-            rounds.drop(rounds.root + "/00001")
-            return round_.select("node", "rank")
-        ranks = round_.select("node", F.col("_next").alias("rank"))
+            rounds.drop(ranks_path, last_path)
+            change = round_.select(F.sum("_change")).first()[0]
+            if change is None or change < tol:
+                return round_.select("node", "rank")
+            ranks, ranks_path = round_.select("node", "hub", F.col("_next").alias("rank")), round_path
+    finally:
+        for moves in (from_hubs, others):
+            if moves is not None:
+                moves.unpersist()
+        rounds.drop(edges_path, nodes_path, hubs_path)
 
 
 def _stars_only(e: DataFrame) -> bool:

@@ -3,16 +3,19 @@
 import datetime
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 
+from postflow.operators import graph
 from postflow.operators.graph import connected_components, pagerank
 from postflow.operators.sampling import stratified_sample
 from postflow.operators.sequences import running_max_before, sessionize
 from postflow.operators.similarity import cosine_top_k
 from postflow.operators.sketches import distinct_estimate, frequent_items
 from postflow.operators.topk import top_k_with_ties
+from postflow.session import RunTables
 
 
 def test_top_k_with_ties_matches_rank(spark):
@@ -147,6 +150,46 @@ def test_pagerank_matches_power_iteration(spark, edges, extrapolate):
         assert abs(got[n] - r[idx[n]]) < 1e-9
 
 
+def _below_join(plan):
+    """The operators between each scan of a cached table and the join that it feeds."""
+    lines = [line for line in plan.splitlines() if re.search(r"[+:]- ", line)]
+    depth = [re.search(r"[+:]- ", line).start() for line in lines]
+    for at, line in enumerate(lines):
+        if "- InMemoryTableScan" in line:
+            below = depth[at]
+            for up in reversed(range(at)):
+                if depth[up] < below:
+                    if "Join" in lines[up]:
+                        break
+                    below = depth[up]
+                    yield lines[up][below + 3 :].split()[0]
+
+
+def test_pagerank_moves_ranks_not_edges(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUBS", 2)
+    plans, cut = [], RunTables.cut
+    monkeypatch.setattr(RunTables, "cut", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(self, df))
+    pairs = [(f"p{n}", f"t{n * k % 11}", 1.0 + k % 3) for n in range(30) for k in range(1, 6)]
+    both = pairs + [(d, s, w) for s, d, w in pairs]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r.node: r.rank for r in pagerank(spark.createDataFrame(both, "src string, dst string, weight double"), tol=1e-8).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = [p for p in plans if "InMemoryTableScan" in p]
+    assert steps and {x for p in steps for x in _below_join(p)} <= {"Filter", "Project"}  # neither exchanged nor sorted again
+    nodes = sorted({s for s, _, _ in both})
+    at = {n: i for i, n in enumerate(nodes)}
+    w = np.zeros((len(nodes), len(nodes)))
+    for s, d, x in both:
+        w[at[s], at[d]] += x
+    p, r = w / w.sum(axis=1, keepdims=True), np.full(len(nodes), 1 / len(nodes))
+    for _ in range(300):
+        r = 0.15 / len(nodes) + 0.85 * p.T @ r
+    assert set(got) == set(nodes) and all(abs(got[n] - r[at[n]]) < 1e-7 for n in nodes)
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(2)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(45)]
