@@ -144,7 +144,7 @@ def test_line_dedup_links_changed_lines(spark):
         line[rng.randrange(size)] = "changed"
         rows.append((2 * i + 1, " ".join(line)))
     emptied = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()
-    assert all(r.doc_id % 2 for r in emptied) and len(emptied) >= 54  # lines that share no key are missed
+    assert all(r.doc_id % 2 for r in emptied) and len(emptied) == 60
 
 
 def changed(rng, line, share):
@@ -174,7 +174,7 @@ def test_line_dedup_removes_similar_lines_only(spark):
     rows = [(2 * n + k, text) for n, pair in enumerate(pairs) for k, text in enumerate(pair)]
     gone = {r.doc_id // 2 for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()}
     alike = {n for n, (a, b) in enumerate(pairs) if similarity(a, b) >= 0.8 - 1e-9 and len(b.split()) >= 5}
-    assert gone <= alike and len(gone) >= 0.9 * len(alike) and 400 < len(alike) < 1100
+    assert gone == alike and 400 < len(alike) < 1100
 
 
 def test_line_dedup_of_texts_with_many_lines(spark):
@@ -201,7 +201,19 @@ def test_line_dedup_finds_pairs_among_lines_that_share_words(spark):
             line[at] = f"new{rng.random()}"
         rows.append((i + 10000, " ".join(line)))
     emptied = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect()
-    assert all(r.doc_id >= 10000 for r in emptied) and len(emptied) >= 0.95 * 1500
+    assert all(r.doc_id >= 10000 for r in emptied) and len(emptied) == 1500
+
+
+def test_line_dedup_compares_all_lines_with_common_words(spark):
+    # Variants of one line: all share word pairs, but each is similar to its own partner only.
+    rng, rows = random.Random(4), []
+    frame = sentence(rng, 12, 10**6).split()
+    for n in range(400):
+        line = [*frame, *(f"v{n}x{k}" for k in range(8))]
+        rows.append((n, " ".join(line)))
+        rows.append((n + 1000, " ".join(["y0", "y1", *line[2:8], "y2", *line[9:11], "y3", *line[12:]])))
+    gone = sorted(r.doc_id for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("text = ''").collect())
+    assert gone == [n + 1000 for n in range(400)]
 
 
 def test_chats_survive_control_strings(spark):
