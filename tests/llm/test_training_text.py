@@ -4,8 +4,11 @@ small rows made up here, with null, empty, repeated and very long texts among th
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -19,7 +22,8 @@ from postflow.llm.line_dedup import dedup_lines
 from postflow.llm.piece_segmentation import Segmenter, decode, encode, load_pieces
 from postflow.llm.simhash_dedup import drop_near_duplicates, linked, near_duplicate_groups
 from postflow.llm.substring_dedup import remove_repeated_passages
-from postflow.llm.toxicity import toxicity, train_toxicity
+from postflow.llm.text_runs import text_slices
+from postflow.llm.toxicity import _train_chain, toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, score string, key string"  # two clashing extra names
 
@@ -312,6 +316,21 @@ def test_long_runs_without_spaces_are_segmented_whole(spark):
             assert b"".join(pieces.texts[i] for i in ids) == word and sum(pieces.scores[i] for i in ids) == pytest.approx(other.score)
 
 
+def test_learning_toxic_words_takes_little_memory():
+    rng = random.Random(12)
+    column = pa.array([" ".join(rng.choice("abcdefgh") * 3 + f"{chr(97 + rng.randrange(26))}" * 6 for _ in range(400)) for _ in range(1000)])
+    texts = list(text_slices(column))
+    labels = [np.arange(len(t.offsets) - 1) % 2 for t in texts]
+    _train_chain(texts, labels)  # tables that are kept
+    tracemalloc.start()
+    try:
+        _train_chain(texts, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * sum(len(t.data) for t in texts)
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(8)
     rows, labels = [], []
