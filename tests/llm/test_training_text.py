@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from postflow.llm import line_dedup
 from postflow.llm.chat_format import format_chats, parse_chat
 from postflow.llm.decontamination import contaminated_documents, drop_contaminated
 from postflow.llm.edit_fingerprint import edit_signature, likeness
@@ -24,6 +25,7 @@ from postflow.llm.simhash_dedup import drop_near_duplicates, linked, near_duplic
 from postflow.llm.substring_dedup import remove_repeated_passages
 from postflow.llm.text_runs import text_slices
 from postflow.llm.toxicity import _train_chain, toxicity, train_toxicity
+from postflow.session import RunTables
 
 SCHEMA = "doc_id long, text string, score string, key string"  # two clashing extra names
 
@@ -220,6 +222,20 @@ def test_line_dedup_compares_all_lines_with_common_words(spark):
     assert gone == [n + 1000 for n in range(400)]
 
 
+def test_line_dedup_pairs_few_long_lines_of_common_phrases(spark):
+    # Half of the phrases of any two lines differ, so none of their edit distances needs to be computed.
+    rng = random.Random(7)
+    phrases = [sentence(rng, 10, 10**6) for _ in range(60)]
+    rows = [(n, n, " ".join(rng.sample(phrases, 30))) for n in range(80)]
+    lines = line_dedup.line_words(spark.createDataFrame(rows, "key long, id long, text string"), 5)
+    tables = RunTables(spark, "test")
+    classes, _ = tables.cut(lines.select("line", "words"))
+    listed = line_dedup._listed(classes, tables, 0.8)
+    assert listed.filter(F.col("n") > line_dedup.CROWD).select("line").distinct().count() == 80
+    apart = spark.createDataFrame([], "line long, component long")
+    assert line_dedup._pairs_between_groups(listed, apart, classes, tables, 0.8).count() < 80
+
+
 def test_chats_survive_control_strings(spark):
     # Turns made up for this test; some try to end a turn or start another one.
     said = [
