@@ -347,6 +347,19 @@ def test_learning_toxic_words_takes_little_memory():
     assert peak < 14 * sum(len(t.data) for t in texts)
 
 
+def test_texts_to_learn_toxic_words_from_stay_out_of_the_session(spark):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(400)), lambda n: F.translate(F.hex(F.xxhash64("doc_id", n)), "0123456789", "ghijklmnop")))
+    docs = spark.range(1000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    tracemalloc.start()
+    try:
+        train_toxicity(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1000 * 400 * 16 / 2
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(8)
     rows, labels = [], []
