@@ -332,6 +332,23 @@ def test_long_runs_without_spaces_are_segmented_whole(spark):
             assert b"".join(pieces.texts[i] for i in ids) == word and sum(pieces.scores[i] for i in ids) == pytest.approx(other.score)
 
 
+def test_line_dedup_writes_pairs_before_it_moves_their_words(spark, monkeypatch):
+    written, cut = [], RunTables.cut
+
+    def watched(self, df):
+        written.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString()))
+        return cut(self, df)
+
+    monkeypatch.setattr(RunTables, "cut", watched)
+    rng = random.Random(15)
+    lines = [sentence(rng, 12, 400) for _ in range(60)]
+    docs = spark.createDataFrame([(i, f"{line} x{i}", "s", "k") for i, line in enumerate(lines * 2)], SCHEMA)
+    assert dedup_lines(docs).filter("text <> ''").count() == 60
+    compared = [plan for columns, plan in written if columns == ["a", "b"] and "levenshtein" in plan]
+    # Shuffle files stay until a table is written: only those of the two joins with words may gather.
+    assert compared and all(plan.count("Join ") == 2 and "Aggregate" not in plan for plan in compared)
+
+
 def test_learning_toxic_words_takes_little_memory():
     rng = random.Random(12)
     column = pa.array([" ".join(rng.choice("abcdefgh") * 3 + f"{chr(97 + rng.randrange(26))}" * 6 for _ in range(400)) for _ in range(1000)])
