@@ -349,6 +349,19 @@ def test_line_dedup_writes_pairs_before_it_moves_their_words(spark, monkeypatch)
     assert compared and all(plan.count("Join ") == 2 and "Aggregate" not in plan for plan in compared)
 
 
+def test_lines_that_share_a_passage_meet_once(spark, monkeypatch):
+    met, meetings = [], line_dedup._meetings
+    monkeypatch.setattr(line_dedup, "_meetings", lambda *given: met.append(meetings(*given)) or met[-1])
+    rng = random.Random(16)
+    passage = sentence(rng, 40, 10**6)
+    rows = [(n, n, f"{passage} {sentence(rng, 2, 10**6)}") for n in range(60)]
+    tables = RunTables(spark, "test")
+    classes, _ = tables.cut(line_dedup.line_words(spark.createDataFrame(rows, "key long, id long, text string"), 5).select("line", "words"))
+    none = spark.createDataFrame([], "line long, component long")
+    pairs = line_dedup._pairs_between_groups(line_dedup._listed(classes, tables, 0.8), none, classes, tables, 0.8)
+    assert pairs.count() == 60 * 59 // 2 and met[0].count() < 1.5 * 60 * 59 // 2
+
+
 def test_learning_toxic_words_takes_little_memory():
     rng = random.Random(12)
     column = pa.array([" ".join(rng.choice("abcdefgh") * 3 + f"{chr(97 + rng.randrange(26))}" * 6 for _ in range(400)) for _ in range(1000)])
